@@ -114,7 +114,8 @@ MONTHLY_ACTIVITY_SQL = _series_sql(MONTH_HOURS) + "\nSELECT hour, category, call
 ISSUE_HOURLY_SERIES_SQL = (
     _series_sql(DEFAULT_LOOKBACK_HOURS, key="id") + "\nSELECT hour, id, calls, hourly_calls FROM series"
 )
-_SERIES = _series_sql(DEFAULT_LOOKBACK_HOURS)
+SERIES_48H_SQL = _series_sql(DEFAULT_LOOKBACK_HOURS)
+_SERIES = SERIES_48H_SQL
 
 TRAILING_WINDOW_SQL = f"WITH {_window_rows_sql(DEFAULT_LOOKBACK_HOURS)}\n" \
     "SELECT id, calls, categories, inserted_at_utc, ts FROM windowed"
