@@ -66,9 +66,16 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
         "fetched_at", "status_code", "body", "reason")
 
 
-def response_records(responses: DataFrame, stamp: str = "fetched_at", body: str = "body") -> DataFrame:
-    """One row per record of each ingestible response: (``stamp``, ``record`` variant)."""
-    good = ingestible(responses)
+def response_records(responses: DataFrame, stamp: str = "fetched_at", body: str = "body",
+                     dedupe: bool = True) -> DataFrame:
+    """One row per record of each ingestible response: (``stamp``, ``record`` variant).
+
+    ``dedupe=False`` skips removing responses landed twice, for consumers
+    (such as maxima) that a repeat cannot change; on a stream that avoids
+    keeping every response seen in state.
+    """
+    source = distinct_responses(responses) if dedupe else responses
+    good = with_payload(source).where(is_accepted() & F.col("payload").isNotNull())
     return good.select(F.col(stamp), F.explode(payload_records(F.col("payload"), F.col(body))).alias("record"))
 
 
