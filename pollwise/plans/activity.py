@@ -451,3 +451,30 @@ def category_issue_counts(spark: SparkSession, data_dir: str, as_of: str | datet
     rows = with_category(trailing_window(flat, as_of)).where(F.col("category").isNotNull())
     return rows.groupBy(floor_hour("ts").alias("hour"), "category").agg(
         F.countDistinct("id").alias("n_issues"), F.count(F.lit(1)).alias("n_rows"))
+
+
+def approx_distinct_issues(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct issues per category over the whole history (HyperLogLog++).
+
+    One pass with a fixed-size sketch per category and task; the estimate's
+    relative standard deviation is ``rsd``. Categories themselves are exact.
+    """
+    rows = with_category(read_snapshots(spark, data_dir).select("id", "categories"))
+    counts = rows.groupBy("category").agg(F.approx_count_distinct("id", rsd).cast("double").alias("n_issues_est"))
+    return counts.where(F.col("category").isNotNull())
+
+
+def approx_call_quantiles(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of the counters per category in the window.
+
+    Rows repeated by retried appends count once (whole-row distinct inside
+    the window). ``percentile_approx`` keeps a bounded sketch per group; its
+    rank error is at most 1/``accuracy`` of the group's count.
+    """
+    flat = read_snapshots(spark, data_dir)
+    kept = trailing_window(flat, as_of).drop("ts").dropDuplicates()
+    rows = with_category(kept).where(F.col("calls").isNotNull() & F.col("category").isNotNull())
+    q = F.percentile_approx("calls", [0.5, 0.9], accuracy)
+    return rows.groupBy("category").agg(q.alias("q")).select(
+        "category", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))

@@ -28,6 +28,11 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def append_rows(batch: DataFrame, path: str, partition: str = PARTITION_COLUMN) -> None:
+    """Plain append to a table partitioned by ``partition``, created when absent; existing rows stay."""
+    batch.write.mode("append").partitionBy(partition).parquet(path)
+
+
 def new_polls(batch: DataFrame, path: str, stamp: str = "inserted_at_utc",
               partition: str = PARTITION_COLUMN) -> DataFrame:
     """Rows of ``batch`` whose poll stamp is not yet stored at ``path``."""

@@ -44,3 +44,37 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_approx_distinct_within_tolerance(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = duck(data_dir).sql(
+        f"SELECT {A.category_sql('categories')} AS category, count(DISTINCT id) AS n FROM flat_data "
+        "GROUP BY 1 HAVING category IS NOT NULL").fetchall()
+    got = {r.category: r.n_issues_est for r in A.approx_distinct_issues(spark, data_dir).collect()}
+    assert set(got) == {c for c, _ in exact}
+    for category, n in exact:
+        assert abs(got[category] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_approx_quantiles_within_rank_tolerance(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    values = duck(data_dir).sql(A.TRAILING_WINDOW_SQL.replace(
+        "SELECT id, calls, categories, inserted_at_utc, ts FROM windowed",
+        "SELECT category, calls FROM (SELECT DISTINCT * EXCLUDE (ts, category), category FROM windowed) "
+        "WHERE calls IS NOT NULL AND category IS NOT NULL")).fetchall()
+    by_cat = {}
+    for c, v in values:
+        by_cat.setdefault(c, []).append(v)
+    got = {r.category: (r.p50, r.p90) for r in A.approx_call_quantiles(spark, data_dir).collect()}
+    assert set(got) == set(by_cat)
+    for c, vals in by_cat.items():
+        vals.sort()
+        n = len(vals)
+        for q, est in zip((0.5, 0.9), got[c]):
+            ranks = [i for i, v in enumerate(vals) if v == est]
+            assert ranks, (c, q, est)
+            target = q * n
+            assert min(abs(r - target) for r in range(ranks[0], ranks[-1] + 2)) <= max(0.01 * n, 1)
