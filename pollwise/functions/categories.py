@@ -30,7 +30,13 @@ def decode_categories(text: Column | str) -> Column:
     Null for JSON null, invalid JSON or anything that is not a list; an
     element without a ``name`` key has a null name; escapes are decoded.
     """
-    return F.try_variant_get(F.try_parse_json(_col(text)), "$", CATEGORY_LIST_TYPE)
+    text = _col(text)
+    # A list is parsed straight into the typed array (cheapest); anything
+    # else (null, NaN, objects, text with leading white space) goes through
+    # the VARIANT parser, which tells JSON null and invalid text apart.
+    as_list = F.from_json(text, CATEGORY_LIST_TYPE)
+    other = F.try_variant_get(F.try_parse_json(text), "$", CATEGORY_LIST_TYPE)
+    return F.when(F.substring(text, 1, 1) == "[", as_list).otherwise(other)
 
 
 def primary_category_of_list(decoded: Column | str) -> Column:

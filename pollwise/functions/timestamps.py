@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # An ISO-8601 instant: date, 'T' or space, time with 0 to 6 fraction digits,
 # then an offset (+hh:mm / -hh:mm), 'Z', or nothing (meaning UTC).
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -36,7 +35,10 @@ def parse_stamp(text: Column | str) -> Column:
     in the session zone. Impossible dates (2026-02-30T25:00) give null.
     """
     text = _col(text)
-    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    # Once the text has the strict shape, a zone is present exactly when it
+    # ends in 'Z' or its sixth character from the end is the offset sign.
+    has_zone = F.endswith(text, F.lit("Z")) | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT_PATTERN), zoned.try_cast("timestamp"))
 
 
