@@ -96,9 +96,11 @@ class IngestReport:
 def ingest_responses(responses: DataFrame, targets: IngestTargets,
                      schema: str = resp.ISSUE_RECORD_SCHEMA) -> IngestReport:
     """Run the whole ingest of a set of landed responses into ``targets``."""
-    rejected = append_new_keys(resp.rejected_responses(responses), targets.rejected, ["fetched_at", "status_code"])
-    accepted = resp.ingestible(responses).persist()
+    tagged = resp.triaged(responses).persist()
     try:
+        rejected = append_new_keys(resp.rejected_responses(tagged, already_triaged=True), targets.rejected,
+                                   ["fetched_at", "status_code"])
+        accepted = resp.ingestible(tagged, already_triaged=True)
         archived = append_snapshots(arch.raw_archive_rows(accepted), targets.archive)
         records = accepted.select("fetched_at", F.explode(
             resp.payload_records(F.col("payload"), F.col("body"))).alias("record"))
@@ -110,7 +112,7 @@ def ingest_responses(responses: DataFrame, targets: IngestTargets,
         finally:
             rows.unpersist()
     finally:
-        accepted.unpersist()
+        tagged.unpersist()
     return IngestReport(rejected, archived, appended, audited)
 
 
@@ -187,8 +189,8 @@ SELECT file_name, inserted_at_utc, CAST(inserted_at_utc AS DATE) AS ingest_date
 
 def status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct response with its status and whether it is accepted."""
-    accepted, rejected = resp.status_gate(read_responses(spark, data_dir))
-    return accepted.unionByName(rejected).select("fetched_at", "status_code", "accepted")
+    responses = resp.distinct_responses(read_responses(spark, data_dir).select("fetched_at", "status_code", "body"))
+    return responses.select("fetched_at", "status_code", resp.is_accepted().alias("accepted"))
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:

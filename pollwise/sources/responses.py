@@ -52,18 +52,24 @@ def payload_records(payload: Column, text: Column) -> Column:
     return F.coalesce(as_list, single)
 
 
-def ingestible(responses: DataFrame) -> DataFrame:
-    """Distinct accepted responses whose body is valid JSON, with ``payload``."""
+def triaged(responses: DataFrame) -> DataFrame:
+    """Distinct responses with ``payload`` and ``reason``: null when ingestible,
+    else bad_status (not 200, or no status) or invalid_json."""
     parsed = with_payload(distinct_responses(responses))
-    return parsed.where(is_accepted() & F.col("payload").isNotNull())
+    reason = F.when(~is_accepted(), F.lit("bad_status")).when(F.col("payload").isNull(), F.lit("invalid_json"))
+    return parsed.withColumn("reason", reason)
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
+def ingestible(responses: DataFrame, already_triaged: bool = False) -> DataFrame:
+    """Distinct accepted responses whose body is valid JSON, with ``payload``."""
+    tagged = responses if already_triaged else triaged(responses)
+    return tagged.where(F.col("reason").isNull()).drop("reason")
+
+
+def rejected_responses(responses: DataFrame, already_triaged: bool = False) -> DataFrame:
     """Distinct responses not ingested, with the reason: bad_status or invalid_json."""
-    parsed = with_payload(distinct_responses(responses))
-    reason = F.when(~is_accepted(), F.lit("bad_status")).when(F.col("payload").isNull(), F.lit("invalid_json"))
-    return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "fetched_at", "status_code", "body", "reason")
+    tagged = responses if already_triaged else triaged(responses)
+    return tagged.where(F.col("reason").isNotNull()).select("fetched_at", "status_code", "body", "reason")
 
 
 def response_records(responses: DataFrame, stamp: str = "fetched_at", body: str = "body",

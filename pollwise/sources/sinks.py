@@ -69,11 +69,14 @@ def mirrored_append(batch: DataFrame, paths: Sequence[str], stamp: str = "insert
     each target is checked on its own, so a retry fills in whichever target
     a failed run did not reach.
     """
-    batch = batch.persist()
+    owned = not batch.is_cached
+    if owned:
+        batch = batch.persist()
     try:
         return [append_snapshots(batch, p, stamp, partition) for p in paths]
     finally:
-        batch.unpersist()
+        if owned:
+            batch.unpersist()
 
 
 def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition: str | None = None) -> int:
