@@ -183,6 +183,12 @@ WITH named AS (
   FROM named
 )
 SELECT file_name, inserted_at_utc, CAST(inserted_at_utc AS DATE) AS ingest_date FROM stamped"""
+REJECTED_RESPONSES_SQL = """
+SELECT timezone('UTC', fetched_at) AS fetched_at, status_code, body,
+       CASE WHEN status_code IS DISTINCT FROM 200 THEN 'bad_status' ELSE 'invalid_json' END AS reason
+FROM (SELECT DISTINCT * FROM poll_responses)
+WHERE status_code IS DISTINCT FROM 200 OR body IS NULL OR NOT json_valid(body)"""
+INVALID_ARCHIVE_PAYLOADS_SQL = "SELECT file_name FROM payload_archive WHERE NOT json_valid(payload)"
 
 
 # --- jobs over the landed responses -------------------------------------------
@@ -193,6 +199,11 @@ def status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.select("fetched_at", "status_code", resp.is_accepted().alias("accepted"))
 
 
+def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses that are not ingested, with why: bad_status or invalid_json."""
+    return resp.rejected_responses(read_responses(spark, data_dir))
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted bodies as nested records, one row per record, stamped with fetched_at."""
     records = resp.response_records(read_responses(spark, data_dir))

@@ -25,6 +25,8 @@ SQL_CASES = [
     (I.response_status_counts, I.RESPONSE_STATUS_COUNTS_SQL),
     (I.responses_to_activity, I.RESPONSES_TO_ACTIVITY_SQL),
     (I.archive_file_stamps, I.ARCHIVE_FILE_STAMPS_SQL),
+    (I.rejected_responses, I.REJECTED_RESPONSES_SQL),
+    (I.invalid_archive_payloads, I.INVALID_ARCHIVE_PAYLOADS_SQL),
 ]
 
 
