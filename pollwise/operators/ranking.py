@@ -54,11 +54,17 @@ def distinct_categories(series: DataFrame, key: str = "category") -> DataFrame:
 def sort_series(series: DataFrame, key: str = "category") -> DataFrame:
     """Chart order with a 1-based position ``ord``: by key, then hour.
 
-    A range-partitioned global sort followed by a position number; the
-    series holds one row per (key, hour) of the lookback, so it is small.
+    Positions come from per-key row counts turned into running offsets (one
+    row per key) plus each row's number inside its key, so no step puts the
+    whole series in one partition.
     """
-    order = Window.orderBy(F.asc(key), F.asc("hour"))
-    return series.withColumn("ord", F.row_number().over(order).cast("bigint"))
+    counts = series.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(key).orderBy("hour"))
+    numbered = series.withColumn("_within", within)
+    return numbered.join(offsets, on=key).withColumn(
+        "ord", (F.col("_offset") + F.col("_within")).cast("bigint")).drop("_offset", "_within")
 
 
 def chart_series(series: DataFrame, key: str = "category") -> DataFrame:

@@ -85,16 +85,31 @@ def start_hourly_maxima(spark: SparkSession, landing: str, table: str, checkpoin
     updates again, which is harmless: a maximum taken twice is the same.
     """
     def each_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(table)
+        append_updates(updates, table, batch_id)
 
     stream = hourly_maxima_stream(read_landed(spark, landing, RESPONSE_SCHEMA, max_files), lateness)
     writer = stream.writeStream.outputMode("update").foreachBatch(each_batch)
     return _trigger(writer.option("checkpointLocation", checkpoint), once, interval).start()
 
 
-def read_hourly_maxima(spark: SparkSession, table: str) -> DataFrame:
-    """The current hourly maxima: the largest of all updates per (hour, category)."""
-    return spark.read.parquet(table).groupBy("hour", "category").agg(F.max("calls").alias("calls"))
+def append_updates(updates: DataFrame, table: str, batch_id: int) -> None:
+    """Append updated hourly maxima, partitioned by the UTC date of their hour."""
+    tagged = updates.withColumn("batch_id", F.lit(batch_id)).withColumn("hour_date", utc_date("hour"))
+    tagged.write.mode("append").partitionBy("hour_date").parquet(table)
+
+
+def read_hourly_maxima(spark: SparkSession, table: str, since: str | datetime | None = None) -> DataFrame:
+    """The current hourly maxima: the largest of all updates per (hour, category).
+
+    With ``since``, only date partitions that can hold hours at or after it
+    are read.
+    """
+    updates = spark.read.parquet(table)
+    if since is not None:
+        start = to_utc_datetime(since)
+        updates = updates.where((F.col("hour_date") >= F.lit(start.date())) & (F.col("hour") >= instant_literal(
+            start.replace(minute=0, second=0, microsecond=0))))
+    return updates.groupBy("hour", "category").agg(F.max("calls").alias("calls"))
 
 
 # --- view refresh from the hourly maxima ----------------------------------------------
@@ -139,20 +154,19 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = stream_rows(batch).withColumn("ingest_date", utc_date("ts")).persist()
         try:
-            rows.where(F.col("category").isNotNull()).groupBy(
-                F.window("ts", "1 hour").start.alias("hour"), "category").agg(
-                F.max("calls").alias("calls")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-                "append").parquet(hourly)
+            updates = rows.where(F.col("category").isNotNull()).groupBy(
+                F.window("ts", "1 hour").start.alias("hour"), "category").agg(F.max("calls").alias("calls"))
+            append_updates(updates, hourly, batch_id)
             append_snapshots(rows, rows_path, stamp="ts")
         finally:
             rows.unpersist()
         if read_if_exists(spark, hourly) is None:
             return
         at = as_of(batch) if callable(as_of) else as_of
-        maxima = read_hourly_maxima(spark, hourly)
+        cutoff = to_utc_datetime(at) - timedelta(hours=DEFAULT_LOOKBACK_HOURS)
+        maxima = read_hourly_maxima(spark, hourly, since=cutoff)
         partial = read_if_exists(spark, rows_path)
-        cutoff_date = (to_utc_datetime(at) - timedelta(hours=DEFAULT_LOOKBACK_HOURS)).date()
-        partial = partial.where(F.col("ingest_date") >= F.lit(cutoff_date))
+        partial = partial.where(F.col("ingest_date") >= F.lit(cutoff.date()))
         write_views(all_views(series_from_maxima(maxima, partial, at)), views_path)
 
     stream = read_landed(spark, landing, RESPONSE_SCHEMA, max_files)
