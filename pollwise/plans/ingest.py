@@ -94,8 +94,13 @@ class IngestReport:
 
 
 def ingest_responses(responses: DataFrame, targets: IngestTargets,
-                     schema: str = resp.ISSUE_RECORD_SCHEMA) -> IngestReport:
-    """Run the whole ingest of a set of landed responses into ``targets``."""
+                     schema: str | None = resp.ISSUE_RECORD_SCHEMA) -> IngestReport:
+    """Run the whole ingest of a set of landed responses into ``targets``.
+
+    ``schema`` is the record struct type; ``None`` infers it from the
+    records (declared issue fields keep their types). New fields then become
+    new columns, which readers merge with ``mergeSchema``.
+    """
     tagged = resp.triaged(responses).persist()
     try:
         rejected = append_new_keys(resp.rejected_responses(tagged, already_triaged=True), targets.rejected,
@@ -104,6 +109,8 @@ def ingest_responses(responses: DataFrame, targets: IngestTargets,
         archived = append_snapshots(arch.raw_archive_rows(accepted), targets.archive)
         records = accepted.select("fetched_at", F.explode(
             resp.payload_records(F.col("payload"), F.col("body"))).alias("record"))
+        if schema is None:
+            schema = resp.infer_record_schema(records)
         rows = records_to_rows(records, schema).persist()
         try:
             appended = mirrored_append(rows, [targets.primary, targets.backup])

@@ -99,6 +99,34 @@ def typed_record(record: Column | str = "record", schema: str = ISSUE_RECORD_SCH
     ])
 
 
+def infer_record_schema(records: DataFrame, record: str = "record", declared: str | None = ISSUE_RECORD_SCHEMA) -> str:
+    """The struct type of all records, as DDL, with ``declared`` fields' types laid over it.
+
+    ``schema_of_variant_agg`` merges the shapes of every record in one
+    aggregate (partial per task, a single row at the end). Fields never seen
+    but declared (say, a field that appears later) are kept; fields seen but
+    not declared are added with their inferred type, so nothing in the
+    records is silently dropped. A field whose values are always null is
+    typed as a string.
+    """
+    text = records.agg(F.schema_of_variant_agg(record)).first()[0]
+    inferred = _struct_type(_variant_schema_to_ddl(text)) if text and text.startswith("OBJECT") else StructType()
+    known = _struct_type(declared) if declared else StructType()
+    fields = {f.name: f for f in inferred.fields}
+    for f in known.fields:
+        fields[f.name] = f
+    ordered = [f for f in known.fields] + [f for name, f in fields.items() if name not in known.fieldNames()]
+    return StructType(ordered).simpleString()
+
+
+def _variant_schema_to_ddl(text: str) -> str:
+    # schema_of_variant spells structs OBJECT<...> and all-null values VOID.
+    import re
+
+    ddl = text.replace("OBJECT<", "STRUCT<")
+    return re.sub(r"\bVOID\b", "STRING", ddl)
+
+
 def _struct_type(schema: str) -> StructType:
     parsed = DataType.fromDDL(schema)
     if not isinstance(parsed, StructType):
