@@ -76,12 +76,31 @@ def trailing_window(
     """
     cutoff = to_utc_datetime(as_of) - timedelta(hours=hours)
     rows = with_instant(df, stamp, out)
+    rows = rows.where(stamp_bounds(df, stamp, start=cutoff))
+    return rows.where(F.col(out) >= instant_literal(cutoff))
+
+
+def stamp_bounds(df: DataFrame, stamp: str, start: datetime | None = None, end: datetime | None = None) -> Column:
+    """A cheap predicate that keeps every row whose instant lies in [start, end).
+
+    For text stamps it compares the text itself: stored text begins with
+    the local date, which is within a day of the UTC date, so two days of
+    margin lose nothing; Parquet row-group statistics then skip old or new
+    history. For a native layout it bounds the ``ingest_date`` partition.
+    Rows it keeps still need the exact instant test.
+    """
+    cond = F.lit(True)
     if isinstance(_dtype(df, stamp), StringType):
-        lower_text = (cutoff - timedelta(days=2)).date().isoformat()
-        rows = rows.where(F.col(stamp) >= F.lit(lower_text))
+        if start is not None:
+            cond = cond & (F.col(stamp) >= F.lit((start - timedelta(days=2)).date().isoformat()))
+        if end is not None:
+            cond = cond & (F.col(stamp) < F.lit((end + timedelta(days=2)).date().isoformat()))
     elif "ingest_date" in df.columns:
-        rows = rows.where(F.col("ingest_date") >= F.lit(cutoff.date()))
-    return rows.where(F.col(out) >= instant_literal(cutoff))
+        if start is not None:
+            cond = cond & (F.col("ingest_date") >= F.lit(start.date()))
+        if end is not None:
+            cond = cond & (F.col("ingest_date") <= F.lit(end.date()))
+    return cond
 
 
 def hourly_max(rows: DataFrame, key: str = "category", ts: str = "ts", value: str = "calls") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.timestamps import format_stamp, parse_stamp, to_utc_datetime
 from pollwise.operators import history, inspection, quality
-from pollwise.operators.series import trailing_window
+from pollwise.operators.series import stamp_bounds, trailing_window
 from pollwise.plans.activity import DEFAULT_AS_OF, stamp_sql
 from pollwise.sources.storage import fresh_dir
 from pollwise.sources.tables import SNAPSHOT_TABLE, read_archive, read_snapshots, read_table, table_path
@@ -169,7 +169,10 @@ def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_polls(spark: SparkSession, data_dir: str, start: str = STORED_SPAN[0], end: str = STORED_SPAN[1]) -> DataFrame:
     """Hours of the stored span with no stored snapshot (poller or append outages)."""
-    return quality.missing_poll_hours(spark, _parsed(spark, data_dir, "inserted_at_utc"), start, end)
+    flat = read_snapshots(spark, data_dir).select("inserted_at_utc")
+    flat = flat.where(stamp_bounds(flat, "inserted_at_utc", to_utc_datetime(start), to_utc_datetime(end)))
+    instants = flat.withColumn("ts", parse_stamp("inserted_at_utc")).where(F.col("ts").isNotNull())
+    return quality.missing_poll_hours(spark, instants, start, end)
 
 
 def category_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

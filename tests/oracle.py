@@ -14,7 +14,7 @@ TABLES = ("flat_data", "poll_responses", "payload_archive")
 
 def duck(data_dir: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get("ORACLE_DUCKDB_TZ", "UTC")}'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
