@@ -137,8 +137,14 @@ def series_from_maxima(maxima: DataFrame, partial_rows: DataFrame, as_of: str |
                          fill_zero(counter_diff_column("calls", "category", "hour")).alias("hourly_calls"))
 
 
+def latest_stamp(spark: SparkSession, rows_path: str) -> datetime | None:
+    """The latest fetch instant stored so far (one aggregate row)."""
+    stored = read_if_exists(spark, rows_path)
+    return None if stored is None else stored.agg(F.max("ts")).first()[0]
+
+
 def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
-                       as_of: str | datetime | Callable[[DataFrame], datetime],
+                       as_of: str | datetime | Callable[[DataFrame], datetime] | None = None,
                        lateness: str | None = None, once: bool = True, interval: str | None = None,
                        max_files: int | None = None) -> StreamingQuery:
     """Keep published views current as responses land.
@@ -147,7 +153,8 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
     (max again, safe on replay), stores the rows of the batch under
     ``root/rows`` by date (for the partially cut first hour, skipping polls
     already stored), then recomputes differences and every view at ``as_of``
-    from the small hourly table and replaces ``root/views``.
+    from the small hourly table and replaces ``root/views``. Without an
+    ``as_of`` each refresh uses the latest fetch instant stored so far.
     """
     hourly, rows_path, views_path = f"{root}/hourly", f"{root}/rows", f"{root}/views"
 
@@ -163,6 +170,10 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
         if read_if_exists(spark, hourly) is None:
             return
         at = as_of(batch) if callable(as_of) else as_of
+        if at is None:
+            at = latest_stamp(spark, rows_path)
+            if at is None:
+                return
         cutoff = to_utc_datetime(at) - timedelta(hours=DEFAULT_LOOKBACK_HOURS)
         maxima = read_hourly_maxima(spark, hourly, since=cutoff)
         partial = read_if_exists(spark, rows_path)
