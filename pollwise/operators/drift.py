@@ -4,30 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from pollwise.sources.responses import infer_record_schema
+
+
+def object_depth(schema: DataType) -> int:
+    """How many levels of nested objects a struct type has (lists are not opened)."""
+    if not isinstance(schema, StructType):
+        return 0
+    return 1 + max((object_depth(f.dataType) for f in schema.fields), default=0)
 
 
 def field_paths(records: DataFrame, stamp: str = "fetched_at", record: str = "record") -> DataFrame:
     """One row per (record, dotted field path present in it), with the record's stamp.
 
     Objects are opened level by level (a key counts as present even when its
-    value is null); lists are one field and are not opened. The loop runs
-    once per nesting level of the data; each level is a plain DataFrame
-    transformation and one emptiness check.
+    value is null); lists are one field and are not opened. The number of
+    levels comes from the merged shape of all records (one aggregate), and
+    every level is a plain lazy transformation of the one before.
     """
-    records = records.select(stamp, record).persist()
+    depth = object_depth(DataType.fromDDL(infer_record_schema(records, record, declared=None)))
     frontier = records.select(stamp, F.lit(None).cast("string").alias("prefix"), F.col(record).alias("value"))
     levels = []
-    while True:
+    for _ in range(depth):
         members = F.try_variant_get("value", "$", "map<string,variant>")
         entries = frontier.select(stamp, "prefix", F.explode(members).alias("key", "value"))
         path = F.when(F.col("prefix").isNull(), F.col("key")).otherwise(F.concat_ws(".", "prefix", "key"))
         entries = entries.select(stamp, path.alias("path"), "value")
         levels.append(entries.select(stamp, "path"))
-        frontier = entries.where(F.try_variant_get("value", "$", "map<string,variant>").isNotNull()).select(
-            stamp, F.col("path").alias("prefix"), "value")
-        if frontier.isEmpty():
-            break
-    out = levels[0]
+        frontier = entries.select(stamp, F.col("path").alias("prefix"), "value")
+    out = levels[0] if levels else records.select(stamp, F.lit(None).cast("string").alias("path")).limit(0)
     for level in levels[1:]:
         out = out.unionByName(level)
     return out
