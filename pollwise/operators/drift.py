@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -16,28 +16,31 @@ def object_depth(schema: DataType) -> int:
     return 1 + max((object_depth(f.dataType) for f in schema.fields), default=0)
 
 
+def _paths(value: Column, prefix: Column, depth: int) -> Column:
+    """Dotted paths of every key under ``value`` down to ``depth`` object levels (lists not opened)."""
+    entries = F.coalesce(F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")),
+                         F.array().cast("array<struct<key:string,value:variant>>"))
+    own = F.transform(entries, lambda e: F.concat(prefix, e["key"]))
+    if depth <= 1:
+        return own
+    nested = F.flatten(F.transform(entries, lambda e: _paths(e["value"], F.concat(prefix, e["key"], F.lit(".")),
+                                                           depth - 1)))
+    return F.concat(own, nested)
+
+
 def field_paths(records: DataFrame, stamp: str = "fetched_at", record: str = "record") -> DataFrame:
     """One row per (record, dotted field path present in it), with the record's stamp.
 
     Objects are opened level by level (a key counts as present even when its
     value is null); lists are one field and are not opened. The number of
-    levels comes from the merged shape of all records (one aggregate), and
-    every level is a plain lazy transformation of the one before.
+    levels comes from the merged shape of all records (one aggregate); all
+    paths of a record are then listed by one nested expression, so the
+    records are read and parsed once.
     """
     depth = object_depth(DataType.fromDDL(infer_record_schema(records, record, declared=None)))
-    frontier = records.select(stamp, F.lit(None).cast("string").alias("prefix"), F.col(record).alias("value"))
-    levels = []
-    for _ in range(depth):
-        members = F.try_variant_get("value", "$", "map<string,variant>")
-        entries = frontier.select(stamp, "prefix", F.explode(members).alias("key", "value"))
-        path = F.when(F.col("prefix").isNull(), F.col("key")).otherwise(F.concat_ws(".", "prefix", "key"))
-        entries = entries.select(stamp, path.alias("path"), "value")
-        levels.append(entries.select(stamp, "path"))
-        frontier = entries.select(stamp, F.col("path").alias("prefix"), "value")
-    out = levels[0] if levels else records.select(stamp, F.lit(None).cast("string").alias("path")).limit(0)
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out
+    if depth == 0:
+        return records.select(stamp, F.lit(None).cast("string").alias("path")).limit(0)
+    return records.select(stamp, F.explode(_paths(F.col(record), F.lit(""), depth)).alias("path"))
 
 
 def drift_report(records: DataFrame, stamp: str = "fetched_at", record: str = "record") -> DataFrame:

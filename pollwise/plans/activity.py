@@ -468,13 +468,20 @@ def approx_call_quantiles(spark: SparkSession, data_dir: str, as_of: str | datet
                           accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of the counters per category in the window.
 
-    Rows repeated by retried appends count once (whole-row distinct inside
-    the window). ``percentile_approx`` keeps a bounded sketch per group; its
-    rank error is at most 1/``accuracy`` of the group's count.
+    Rows repeated by retried appends count once: repeats are removed on a
+    64-bit fingerprint of the whole row together with its id, stamp and
+    counter, so only those few columns are shuffled, not the row's long
+    texts. ``percentile_approx`` keeps a bounded sketch per group; its rank
+    error is at most 1/``accuracy`` of the group's count.
     """
     flat = read_snapshots(spark, data_dir)
-    kept = trailing_window(flat, as_of).drop("ts").dropDuplicates()
-    rows = with_category(kept).where(F.col("calls").isNotNull() & F.col("category").isNotNull())
+    columns = [F.col(f"`{c}`") for c in flat.columns]
+    # Spark's hash skips nulls, so null flags keep (null, 'x') and ('x', null) apart.
+    fingerprint = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    kept = trailing_window(flat, as_of).select("id", "inserted_at_utc", "calls", "categories",
+                                                fingerprint.alias("row_hash"))
+    distinct = kept.dropDuplicates(["row_hash", "id", "inserted_at_utc", "calls"])
+    rows = with_category(distinct).where(F.col("calls").isNotNull() & F.col("category").isNotNull())
     q = F.percentile_approx("calls", [0.5, 0.9], accuracy)
     return rows.groupBy("category").agg(q.alias("q")).select(
         "category", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
