@@ -84,7 +84,7 @@ def _window_rows_sql(hours: int, as_of: str = DEFAULT_AS_OF) -> str:
     cutoff = f"TIMESTAMP '{as_of[:19].replace('T', ' ')}' - INTERVAL {hours} HOUR"
     return f"""
 parsed AS (
-  SELECT id, calls, categories, inserted_at_utc, {stamp_sql('inserted_at_utc')} AS ts,
+  SELECT id, name, calls, categories, inserted_at_utc, {stamp_sql('inserted_at_utc')} AS ts,
          {category_sql('categories')} AS category
   FROM flat_data
 ), windowed AS (
@@ -485,3 +485,37 @@ def approx_call_quantiles(spark: SparkSession, data_dir: str, as_of: str | datet
     q = F.percentile_approx("calls", [0.5, 0.9], accuracy)
     return rows.groupBy("category").agg(q.alias("q")).select(
         "category", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
+
+
+def top_issues(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The k issues whose own counters grew most over the trailing 48 hours, ranked.
+
+    Growth is the sum of the issue's hourly changes (as in its own hourly
+    series); ties break by id. Name and category come from the issue's
+    latest row in the window. Only the k ranked ids (broadcast, bounded by
+    k) are looked up for names.
+    """
+    flat = read_snapshots(spark, data_dir).select("id", "name", "categories", "calls", "inserted_at_utc")
+    rows = trailing_window(flat, as_of)
+    totals = ranking.category_totals(hourly_series(rows, "id"), "id")
+    ranked = ranking.top_categories(totals, k, "id")
+    latest = with_category(rows.join(F.broadcast(ranked.select("id")), on="id", how="left_semi"))
+    labels = latest.groupBy("id").agg(
+        F.max_by("name", F.struct("ts", F.col("name").isNotNull(), F.coalesce("name", F.lit("")))).alias("name"),
+        F.max_by("category", F.struct("ts", F.col("category").isNotNull(),
+                                      F.coalesce("category", F.lit("")))).alias("category"))
+    return ranked.join(labels, on="id").select("rank", "id", "name", "category", "total_calls")
+
+
+TOP_ISSUES_SQL = _series_sql(DEFAULT_LOOKBACK_HOURS, key="id") + """, totals AS (
+  SELECT id, CAST(sum(hourly_calls) AS BIGINT) AS total_calls FROM series GROUP BY id
+), ranked AS (
+  SELECT id, total_calls, CAST(row_number() OVER (ORDER BY total_calls DESC, id ASC) AS INTEGER) AS rank FROM totals
+), named AS (
+  SELECT id,
+         arg_max(struct_pack(x := name), struct_pack(t := ts, k := name IS NOT NULL, v := coalesce(name, ''))).x AS name,
+         arg_max(struct_pack(x := category),
+                 struct_pack(t := ts, k := category IS NOT NULL, v := coalesce(category, ''))).x AS category
+  FROM windowed GROUP BY id
+)
+SELECT r.rank, r.id, n.name, n.category, r.total_calls FROM ranked r JOIN named n USING (id) WHERE r.rank <= 10"""

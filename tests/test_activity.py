@@ -36,6 +36,7 @@ CASES = [
     (A.chart_summary_table, A.CHART_SUMMARY_TABLE_SQL),
     (A.missing_hours_of, A.MISSING_HOURS_SQL),
     (A.category_issue_counts, A.CATEGORY_ISSUE_COUNTS_SQL),
+    (A.top_issues, A.TOP_ISSUES_SQL),
 ]
 
 
@@ -63,7 +64,7 @@ def test_approx_quantiles_within_rank_tolerance(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     values = duck(data_dir).sql(A.TRAILING_WINDOW_SQL.replace(
         "SELECT id, calls, categories, inserted_at_utc, ts FROM windowed",
-        "SELECT category, calls FROM (SELECT DISTINCT * EXCLUDE (ts, category), category FROM windowed) "
+        "SELECT category, calls FROM (SELECT DISTINCT * EXCLUDE (ts, category, name), category FROM windowed) "
         "WHERE calls IS NOT NULL AND category IS NOT NULL")).fetchall()
     by_cat = {}
     for c, v in values:
