@@ -15,6 +15,7 @@ from pollwise.functions.timestamps import format_stamp, parse_stamp, to_utc_date
 from pollwise.operators import history, inspection, quality
 from pollwise.operators.series import stamp_bounds, trailing_window
 from pollwise.plans.activity import DEFAULT_AS_OF, stamp_sql
+from pollwise.sources.sinks import micros_timestamps
 from pollwise.sources.storage import fresh_dir
 from pollwise.sources.tables import SNAPSHOT_TABLE, read_archive, read_snapshots, read_table, table_path
 
@@ -227,7 +228,8 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.col("ts").alias("inserted_at_utc"), "calls")
     replayed = replay_rows(read_archive(spark, data_dir))
     path = fresh_dir(spark, "merged")
-    history.merge_snapshots(stored, replayed).write.mode("overwrite").parquet(path)
+    with micros_timestamps(spark):
+        history.merge_snapshots(stored, replayed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

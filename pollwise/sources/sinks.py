@@ -9,13 +9,33 @@ stamp column of the date partitions the batch touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COLUMN = "ingest_date"
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+
+
+@contextmanager
+def micros_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Write timestamps as Parquet TIMESTAMP_MICROS while the block runs.
+
+    Spark's default, INT96, carries no usable min/max statistics, so filters
+    on stamps could not skip row groups of the tables written here.
+    """
+    previous = spark.conf.get(_TIMESTAMP_TYPE, None)
+    spark.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_TIMESTAMP_TYPE)
+        else:
+            spark.conf.set(_TIMESTAMP_TYPE, previous)
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,7 +50,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def append_rows(batch: DataFrame, path: str, partition: str = PARTITION_COLUMN) -> None:
     """Plain append to a table partitioned by ``partition``, created when absent; existing rows stay."""
-    batch.write.mode("append").partitionBy(partition).parquet(path)
+    with micros_timestamps(batch.sparkSession):
+        batch.write.mode("append").partitionBy(partition).parquet(path)
 
 
 def new_polls(batch: DataFrame, path: str, stamp: str = "inserted_at_utc",
@@ -55,7 +76,8 @@ def append_snapshots(batch: DataFrame, path: str, stamp: str = "inserted_at_utc"
     try:
         n = fresh.count()
         if n:
-            fresh.write.mode("append").partitionBy(partition).parquet(path)
+            with micros_timestamps(fresh.sparkSession):
+                fresh.write.mode("append").partitionBy(partition).parquet(path)
         return n
     finally:
         fresh.unpersist()
@@ -89,7 +111,8 @@ def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition:
         if n:
             writer = fresh.write.mode("append")
             writer = writer.partitionBy(partition) if partition else writer
-            writer.parquet(path)
+            with micros_timestamps(fresh.sparkSession):
+                writer.parquet(path)
         return n
     finally:
         fresh.unpersist()
@@ -101,4 +124,5 @@ def overwrite_partitioned(df: DataFrame, path: str, partition: str) -> None:
     Partition values are escaped in folder names, so ``/``, ``:`` and ``+``
     in a value are stored and read back intact.
     """
-    df.write.mode("overwrite").partitionBy(partition).parquet(path)
+    with micros_timestamps(df.sparkSession):
+        df.write.mode("overwrite").partitionBy(partition).parquet(path)

@@ -16,7 +16,7 @@ from pollwise.plans.ingest import IngestTargets, ingest_responses, records_to_ro
 from pollwise.plans.views import write_views
 from pollwise.sources import responses as resp
 from pollwise.sources.archive import invalid_payloads
-from pollwise.sources.sinks import append_new_keys, append_snapshots, read_if_exists
+from pollwise.sources.sinks import append_new_keys, append_snapshots, micros_timestamps, read_if_exists
 from pollwise.operators.series import with_category
 
 RESPONSE_SCHEMA = "fetched_at timestamp, status_code int, body string"
@@ -95,7 +95,8 @@ def start_hourly_maxima(spark: SparkSession, landing: str, table: str, checkpoin
 def append_updates(updates: DataFrame, table: str, batch_id: int) -> None:
     """Append updated hourly maxima, partitioned by the UTC date of their hour."""
     tagged = updates.withColumn("batch_id", F.lit(batch_id)).withColumn("hour_date", utc_date("hour"))
-    tagged.write.mode("append").partitionBy("hour_date").parquet(table)
+    with micros_timestamps(updates.sparkSession):
+        tagged.write.mode("append").partitionBy("hour_date").parquet(table)
 
 
 def read_hourly_maxima(spark: SparkSession, table: str, since: str | datetime | None = None) -> DataFrame:
