@@ -3,7 +3,7 @@
 Jobs:
   refresh  --snapshots PATH --out DIR [--as-of ISO] [--zone TZ]
   ingest   --responses PATH --store DIR [--infer-schema]
-  replay   --archive PATH --table DIR
+  replay   --archive PATH --table DIR [--files]
   inspect  --table PATH [--sample N] [--edge N]
 """
 
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     replay = jobs.add_parser("replay", help="rebuild snapshot rows from the raw archive")
     replay.add_argument("--archive", required=True)
     replay.add_argument("--table", required=True)
+    replay.add_argument("--files", action="store_true", help="the archive is a folder of data_<stamp>.json files")
     inspect = jobs.add_parser("inspect", help="print a sample, head, tail and row count of a table")
     inspect.add_argument("--table", required=True)
     inspect.add_argument("--sample", type=int, default=50)
@@ -53,7 +54,10 @@ def main(argv: list[str] | None = None) -> None:
         from pollwise.plans.ingest import replay_rows
         from pollwise.sources.sinks import append_snapshots
 
-        print(append_snapshots(replay_rows(spark.read.parquet(args.archive)), args.table), "rows appended")
+        from pollwise.sources.archive import read_archive_files
+
+        archive = read_archive_files(spark, args.archive) if args.files else spark.read.parquet(args.archive)
+        print(append_snapshots(replay_rows(archive), args.table), "rows appended")
     elif args.job == "inspect":
         from pollwise.plans.history import print_inspection
 

@@ -15,6 +15,25 @@ from pollwise.functions.timestamps import parse_stamp, utc_date
 from pollwise.sources.responses import payload_records
 
 FILE_NAME_PATTERN = r"^data_(.+)\.json$"
+ARCHIVE_FILE_GLOB = "data_*.json"
+
+
+def read_archive_files(spark, folder: str) -> DataFrame:
+    """A folder of archived payload files (``data_<ISO-8601>.json``), one row per file.
+
+    Each file is read whole (it is one poll's payload, a bounded unit of
+    work) and keeps its name as written, ``:`` and ``+`` included. On a
+    local filesystem such names need Hadoop's raw local filesystem
+    (``spark.hadoop.fs.file.impl=org.apache.hadoop.fs.RawLocalFileSystem``),
+    because the checksumming wrapper cannot build a path for them.
+    """
+    files = spark.read.option("wholetext", "true").option("pathGlobFilter", ARCHIVE_FILE_GLOB).text(folder)
+    return archive_rows_of_files(files)
+
+
+def archive_rows_of_files(files: DataFrame) -> DataFrame:
+    """Whole-text file rows -> (file_name, payload)."""
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("payload"))
 
 
 def stamp_from_file_name(file_name: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pollwise.plans.activity import all_views
 from pollwise.plans.ingest import IngestTargets, ingest_responses, records_to_rows, replay_rows
 from pollwise.plans.views import write_views
 from pollwise.sources import responses as resp
-from pollwise.sources.archive import invalid_payloads
+from pollwise.sources.archive import ARCHIVE_FILE_GLOB, archive_rows_of_files, invalid_payloads
 from pollwise.sources.sinks import append_new_keys, append_snapshots, micros_timestamps, read_if_exists
 from pollwise.operators.series import with_category
 
@@ -192,9 +192,13 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
 
 def start_archive_replay(spark: SparkSession, landing: str, table: str, invalid_table: str, checkpoint: str,
                          once: bool = True, interval: str | None = None,
-                         max_files: int | None = None) -> StreamingQuery:
+                         max_files: int | None = None, files: bool = False) -> StreamingQuery:
     """Replay archived payload files into the snapshot table as they are added.
 
+    ``landing`` holds either Parquet rows of (file_name, payload) or, with
+    ``files=True``, the archived ``data_<ISO-8601>.json`` payload files
+    themselves.
+
     The checkpoint records which files are done, so none is replayed twice;
     rows are appended by ingest_date, skipping polls already stored, and
     files whose payload is not valid JSON are listed in ``invalid_table``.
@@ -207,5 +211,12 @@ def start_archive_replay(spark: SparkSession, landing: str, table: str, invalid_
         finally:
             batch.unpersist()
 
-    writer = read_landed(spark, landing, ARCHIVE_SCHEMA, max_files).writeStream.foreachBatch(each_batch)
+    if files:
+        reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", ARCHIVE_FILE_GLOB)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        source = archive_rows_of_files(reader.text(landing))
+    else:
+        source = read_landed(spark, landing, ARCHIVE_SCHEMA, max_files)
+    writer = source.writeStream.foreachBatch(each_batch)
     return _trigger(writer.option("checkpointLocation", checkpoint), once, interval).start()

@@ -81,3 +81,35 @@ def test_stream_view_refresh_equals_batch_views(spark):
     first_hour = min(r[1] for r in got)
     assert first_hour == dt.datetime(2026, 3, 1, 1, 0)
     assert {(r[2], r[3]) for r in got if r[0] == "overall" and r[1] == first_hour} == {("Housing", 170), ("Transit", 50), ("Unknown", None)}
+
+
+def test_archive_files_with_colons_replay_in_batch_and_stream(spark):
+    from pollwise.plans.ingest import replay_rows
+    from pollwise.sources.archive import read_archive_files
+
+    root = fresh_dir(spark, "archive-files").replace("file:", "")
+    import os
+
+    folder = os.path.join(root, "original_data")
+    os.makedirs(folder)
+    # Made-up archived payloads named as the poller names them.
+    payloads = {
+        "data_2026-02-20T08:00:01.855500+00:00.json": json.loads(body(0)),
+        "data_2026-02-20T09:00:01+00:00.json": [],
+    }
+    for name, value in payloads.items():
+        with open(os.path.join(folder, name), "w") as f:
+            json.dump(value, f)
+    with open(os.path.join(folder, "data_2026-02-20T10:00:02+00:00.json"), "w") as f:
+        f.write('[{"id": 1, "stats"')  # cut off mid-text
+    archive = read_archive_files(spark, folder)
+    assert archive.count() == 3
+    rows = replay_rows(archive).collect()
+    assert sorted(r.id for r in rows) == [1, 2, 3]
+    assert {r.inserted_at_utc for r in rows} == {dt.datetime(2026, 2, 20, 8, 0, 1, 855500)}
+
+    table, invalid = f"{root}/snapshots", f"{root}/invalid"
+    jobs.start_archive_replay(spark, folder, table, invalid, f"{root}/ck", files=True, max_files=1).awaitTermination()
+    jobs.start_archive_replay(spark, folder, table, invalid, f"{root}/ck", files=True).awaitTermination()
+    assert spark.read.parquet(table).count() == 3
+    assert [r.file_name for r in spark.read.parquet(invalid).collect()] == ["data_2026-02-20T10:00:02+00:00.json"]
