@@ -161,9 +161,10 @@ SELECT id, fetched_at AS inserted_at_utc,
        regexp_replace(strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f'), '\\.000000$', '') || '+00:00' AS inserted_at_text
 FROM rows"""
 INGEST_COUNTS_SQL = _RECORDS_SQL + "\nSELECT fetched_at AS inserted_at_utc, count(*) AS n_rows FROM rows GROUP BY 1"
-MIRRORED_APPEND_SQL = _RECORDS_SQL + """
-SELECT target, ingest_date, count(*) AS n_rows
-FROM rows CROSS JOIN (VALUES ('primary'), ('backup')) AS t(target) GROUP BY 1, 2"""
+MIRRORED_APPEND_SQL = _RECORDS_SQL + """, per_date AS (SELECT ingest_date, count(*) AS n_rows FROM rows GROUP BY 1)
+SELECT 'primary' AS target, ingest_date, n_rows FROM per_date
+UNION ALL
+SELECT 'backup' AS target, ingest_date, n_rows FROM per_date"""
 RESPONSE_STATUS_COUNTS_SQL = """
 SELECT date_trunc('hour', timezone('UTC', fetched_at)) AS hour, status_code, count(*) AS n_responses
 FROM (SELECT DISTINCT * FROM poll_responses) GROUP BY 1, 2"""
