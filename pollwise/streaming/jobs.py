@@ -63,21 +63,26 @@ def stream_rows(responses: DataFrame) -> DataFrame:
     return with_category(rows).withColumnRenamed("inserted_at_utc", "ts")
 
 
-def hourly_maxima_stream(responses: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def hourly_maxima_stream(responses: DataFrame, lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
     """Largest counter per (UTC hour, category), kept up to date as responses land.
 
-    Tumbling one-hour event-time windows with a watermark of ``lateness``;
-    state of hours older than the watermark is dropped. Null categories are
-    removed after aggregation.
+    Tumbling one-hour event-time windows with a watermark of ``lateness``
+    (default: the 48-hour lookback, so no row the chart can still show is
+    dropped); state of hours older than the watermark is removed. With
+    ``lateness=None`` no row is ever too late, at the cost of state that
+    grows with the number of hours seen. Null categories are removed after
+    aggregation.
     """
-    rows = stream_rows(responses).withWatermark("ts", lateness)
+    rows = stream_rows(responses)
+    if lateness is not None:
+        rows = rows.withWatermark("ts", lateness)
     grouped = rows.groupBy(F.window("ts", "1 hour"), "category").agg(F.max("calls").alias("calls"))
     return grouped.where(F.col("category").isNotNull()).select(
         F.col("window.start").alias("hour"), "category", "calls")
 
 
 def start_hourly_maxima(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        lateness: str = DEFAULT_LATENESS, once: bool = True,
+                        lateness: str | None = DEFAULT_LATENESS, once: bool = True,
                         interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Append each micro-batch's updated groups to ``table``; read it with :func:`read_hourly_maxima`.
 
