@@ -5,6 +5,7 @@ Jobs:
   ingest   --responses PATH --store DIR [--infer-schema]
   replay   --archive PATH --table DIR [--files]
   inspect  --table PATH [--sample N] [--edge N]
+  convert  --snapshots PATH --table DIR --rejected DIR
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     inspect.add_argument("--table", required=True)
     inspect.add_argument("--sample", type=int, default=50)
     inspect.add_argument("--edge", type=int, default=25)
+    convert = jobs.add_parser("convert", help="rewrite text-layout history as a date-partitioned native table")
+    convert.add_argument("--snapshots", required=True)
+    convert.add_argument("--table", required=True)
+    convert.add_argument("--rejected", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"pollwise-{args.job}").getOrCreate()
@@ -58,6 +63,11 @@ def main(argv: list[str] | None = None) -> None:
 
         archive = read_archive_files(spark, args.archive) if args.files else spark.read.parquet(args.archive)
         print(append_snapshots(replay_rows(archive), args.table), "rows appended")
+    elif args.job == "convert":
+        from pollwise.plans.ingest import convert_text_history
+
+        converted, rejected = convert_text_history(spark.read.parquet(args.snapshots), args.table, args.rejected)
+        print(converted, "rows converted,", rejected, "rows with unusable stamps set aside")
     elif args.job == "inspect":
         from pollwise.plans.history import print_inspection
 

@@ -303,6 +303,36 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_report(resp.response_records(read_responses(spark, data_dir)))
 
 
+def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[int, int]:
+    """Rewrite stored text-layout history into the native layout, once.
+
+    Stamps are parsed to UTC instants and categories decoded to lists here,
+    so later refreshes read ``ingest_date`` partitions and typed columns
+    instead of re-parsing text on every run. Rows whose stamp does not
+    parse cannot be placed in a date partition; they go to ``rejected``
+    unchanged. Returns (rows converted, rows rejected); rerunning skips polls
+    already converted.
+    """
+    from pollwise.functions.categories import decode_categories
+    from pollwise.functions.timestamps import parse_stamp
+
+    parsed = flat.withColumn("_ts", parse_stamp("inserted_at_utc")).persist()
+    try:
+        bad = parsed.where(F.col("_ts").isNull()).drop("_ts")
+        good = parsed.where(F.col("_ts").isNotNull()).select(
+            *[decode_categories("categories").alias("categories") if c == "categories"
+              else F.col("_ts").alias("inserted_at_utc") if c == "inserted_at_utc" else F.col(f"`{c}`")
+              for c in flat.columns],
+            utc_date("_ts").alias("ingest_date"),
+        )
+        n_bad = bad.count()
+        if n_bad:
+            bad.write.mode("overwrite").parquet(rejected)
+        return append_snapshots(good, table), n_bad
+    finally:
+        parsed.unpersist()
+
+
 # --- jobs over the raw archive --------------------------------------------------
 
 def archive_file_stamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,21 @@ def test_archive_name_stamps(spark):
     got = {r.file_name: (r.inserted_at_utc, r.ingest_date) for r in archive_file_stamps(df).collect()}
     assert got["data_2025-03-26T20:00:01.123456+00:00.json"] == (T0, dt.date(2025, 3, 26))
     assert got["notes.txt"] == (None, None)
+
+
+def test_converted_history_gives_the_same_series(spark, odd_dir):
+    from pollwise.plans.activity import DEFAULT_AS_OF, category_series
+    from pollwise.sources.tables import read_snapshots
+
+    root = fresh_dir(spark, "convert-test")
+    flat = read_snapshots(spark, odd_dir)
+    converted, rejected = I.convert_text_history(flat, f"{root}/native", f"{root}/rejected")
+    assert converted + rejected == flat.count() and rejected > 0
+    again = I.convert_text_history(flat, f"{root}/native", f"{root}/rejected")
+    assert again[0] == 0
+    native = spark.read.parquet(f"{root}/native")
+    assert dict(native.dtypes)["categories"] == "array<struct<name:string>>"
+    for hours in (48, 720):
+        text_series = {tuple(r) for r in category_series(flat, DEFAULT_AS_OF, hours).collect()}
+        native_series = {tuple(r) for r in category_series(native, DEFAULT_AS_OF, hours).collect()}
+        assert native_series == text_series
