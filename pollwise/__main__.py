@@ -44,10 +44,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"pollwise-{args.job}").getOrCreate()
     if args.job == "refresh":
-        from pollwise.plans.views import RefreshOutputs, refresh_charts
+        from pollwise.plans.views import refresh_charts
 
         as_of = args.as_of or datetime.now(timezone.utc).isoformat()
-        refresh_charts(spark.read.parquet(args.snapshots), RefreshOutputs.under(args.out), as_of, args.zone)
+        print("published run", refresh_charts(spark.read.parquet(args.snapshots), args.out, as_of, args.zone))
     elif args.job == "ingest":
         from pollwise.plans.ingest import IngestTargets, ingest_responses
         from pollwise.sources.responses import ISSUE_RECORD_SCHEMA

@@ -209,7 +209,7 @@ def retain_window(df: DataFrame, as_of: str | datetime, days: int = RETENTION_DA
 def retain_two_weeks(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Keep the last two weeks as a dated version; returns the version read back."""
     path = fresh_dir(spark, "versions")
-    retain_window(read_snapshots(spark, data_dir), as_of).write.mode("overwrite").partitionBy(
+    retain_window(read_snapshots(spark, data_dir), as_of).write.mode("errorifexists").partitionBy(
         "version_date").parquet(path)
     return spark.read.parquet(path)
 
@@ -229,7 +229,7 @@ def upsert_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed = replay_rows(read_archive(spark, data_dir))
     path = fresh_dir(spark, "merged")
     with micros_timestamps(spark):
-        history.merge_snapshots(stored, replayed).write.mode("overwrite").parquet(path)
+        history.merge_snapshots(stored, replayed).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -30,7 +30,14 @@ from pollwise.operators.flatten import flatten_records, rename_if_present
 from pollwise.operators.series import hourly_series, snapshot_rows as windowed_rows
 from pollwise.sources import archive as arch
 from pollwise.sources import responses as resp
-from pollwise.sources.sinks import append_new_keys, append_snapshots, mirrored_append
+from pollwise.sources.sinks import (
+    append_new_keys,
+    append_snapshots,
+    mirrored_append,
+    new_run_id,
+    publish_run,
+    write_run,
+)
 from pollwise.sources.storage import fresh_dir
 from pollwise.sources.tables import read_archive, read_responses
 
@@ -309,9 +316,10 @@ def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[in
     Stamps are parsed to UTC instants and categories decoded to lists here,
     so later refreshes read ``ingest_date`` partitions and typed columns
     instead of re-parsing text on every run. Rows whose stamp does not
-    parse cannot be placed in a date partition; they go to ``rejected``
-    unchanged. Returns (rows converted, rows rejected); rerunning skips polls
-    already converted.
+    parse cannot be placed in a date partition; they are published unchanged
+    as a new run under ``rejected`` (read the newest with
+    ``read_latest(spark, rejected, "rows")``). Returns (rows converted, rows
+    rejected); rerunning skips polls already converted.
     """
     from pollwise.functions.categories import decode_categories
     from pollwise.functions.timestamps import parse_stamp
@@ -327,7 +335,9 @@ def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[in
         )
         n_bad = bad.count()
         if n_bad:
-            bad.write.mode("overwrite").parquet(rejected)
+            run_id = new_run_id()
+            write_run(bad, rejected, run_id, "rows")
+            publish_run(flat.sparkSession, rejected, run_id)
         return append_snapshots(good, table), n_bad
     finally:
         parsed.unpersist()

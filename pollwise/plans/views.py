@@ -1,14 +1,14 @@
 """Published chart views: naming, the manifest, the view outputs and the refresh.
 
 A refresh computes the hourly series once, derives every view from it
-(overall, top 5 and one per category), writes one output per view - replacing
-everything the previous refresh wrote - and writes the manifest of views and
-the refresh time beside them.
+(overall, top 5 and one per category), writes one output per view together
+with the manifest of views and the refresh time into a new run, and then
+publishes that run. Readers always read the newest published run, so it
+replaces everything the previous refresh published, without deleting it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pollwise.functions import views as V
 from pollwise.operators import ranking
 from pollwise.operators.forecast import DEFAULT_HORIZON, linear_trend_forecast
 from pollwise.plans.activity import SERIES_48H_SQL as _SERIES, DEFAULT_AS_OF, all_views, category_series, series_of
-from pollwise.sources.sinks import overwrite_partitioned
+from pollwise.sources.sinks import new_run_id, publish_run, read_latest, write_run
 from pollwise.sources.storage import cut_lineage, fresh_dir
 from pollwise.sources.tables import read_snapshots
 
@@ -74,57 +74,68 @@ def generated_at(spark: SparkSession, data_dir: str, as_of: str | datetime = DEF
         V.generated_at(as_of, zone).alias("generated_at"))
 
 
-def write_views(views: DataFrame, path: str) -> None:
-    """One output per view under ``path`` (a ``view=`` folder each), replacing the previous run's."""
-    overwrite_partitioned(views.select(*VIEW_COLUMNS), path, "view")
+def write_views(views: DataFrame, root: str, run_id: str | None = None) -> str:
+    """Publish every view's rows under ``root``: one ``view=`` folder per view in a new run.
+
+    The new run replaces the previous one for every reader (see
+    :func:`read_views`); nothing earlier is deleted. Returns the run id.
+    """
+    run_id = run_id or new_run_id()
+    write_run(views.select(*VIEW_COLUMNS), root, run_id, "views", partition="view")
+    publish_run(views.sparkSession, root, run_id)
+    return run_id
 
 
-def read_views(spark: SparkSession, path: str) -> DataFrame:
-    """Published view rows read back; the view name comes from its folder."""
-    df = spark.read.option("basePath", path).parquet(path)
+def read_views(spark: SparkSession, root: str) -> DataFrame:
+    """The newest published view rows; the view name comes from its folder."""
+    df = read_latest(spark, root, "views")
     return df.select(F.col("view").cast("string").alias("view"), "hour", "category", "calls", "hourly_calls")
 
 
 def view_sink(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Write every view's rows to its own output and read them back."""
-    path = fresh_dir(spark, "views")
-    write_views(all_views(series_of(spark, data_dir, as_of)), path)
-    return read_views(spark, path)
-
-
-@dataclass(frozen=True)
-class RefreshOutputs:
-    views: str
-    manifest: str
-    refreshed: str
-
-    @classmethod
-    def under(cls, root: str) -> "RefreshOutputs":
-        return cls(f"{root}/views", f"{root}/manifest", f"{root}/refreshed")
+    root = fresh_dir(spark, "views")
+    write_views(all_views(series_of(spark, data_dir, as_of)), root)
+    return read_views(spark, root)
 
 
-def refresh_charts(snapshots: DataFrame, outputs: RefreshOutputs, as_of: str | datetime,
-                   zone: str = V.DISPLAY_ZONE, k: int = 5) -> None:
+def refresh_charts(snapshots: DataFrame, root: str, as_of: str | datetime,
+                   zone: str = V.DISPLAY_ZONE, k: int = 5) -> str:
     """The periodic refresh: one series, every view, the manifest and the refresh time.
 
     The series is materialised once in the shared checkpoint folder, so the
     views and the manifest read it instead of recomputing it from history.
-    All outputs use the same ``as_of``.
+    All outputs use the same ``as_of`` and are written into one new run,
+    which is published (made the one readers see) only after all three
+    datasets are written. Returns the run id.
     """
+    spark = snapshots.sparkSession
     series = cut_lineage(category_series(snapshots, as_of))
-    write_views(all_views(series, k), outputs.views)
-    view_manifest(series).write.mode("overwrite").parquet(outputs.manifest)
-    series.sparkSession.range(1).select(
-        V.generated_at(as_of, zone).alias("generated_at"),
-        F.lit(str(as_of)).alias("as_of"),
-    ).write.mode("overwrite").parquet(outputs.refreshed)
+    run_id = new_run_id()
+    write_run(all_views(series, k).select(*VIEW_COLUMNS), root, run_id, "views", partition="view")
+    write_run(view_manifest(series), root, run_id, "manifest")
+    refreshed = spark.range(1).select(V.generated_at(as_of, zone).alias("generated_at"),
+                                      F.lit(str(as_of)).alias("as_of"))
+    write_run(refreshed, root, run_id, "refreshed")
+    publish_run(spark, root, run_id)
+    return run_id
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The view manifest of the newest published refresh."""
+    return read_latest(spark, root, "manifest")
+
+
+def read_refreshed(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh time and as_of of the newest published refresh."""
+    return read_latest(spark, root, "refreshed")
 
 
 def refresh_chart_data(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run one refresh into a fresh output folder and return the published views read back."""
-    outputs = RefreshOutputs.under(fresh_dir(spark, "refresh"))
-    refresh_charts(read_snapshots(spark, data_dir), outputs, as_of)
-    return read_views(spark, outputs.views)
+    root = fresh_dir(spark, "refresh")
+    refresh_charts(read_snapshots(spark, data_dir), root, as_of)
+    return read_views(spark, root)
 
 
 def forecast_hourly_calls(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF,

@@ -12,6 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,11 +121,50 @@ def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition:
         fresh.unpersist()
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition: str) -> None:
-    """Replace everything under ``path`` with ``df``, one sub-folder per value of ``partition``.
+def new_run_id(prefix: int | None = None) -> str:
+    """A fresh, sortable run id: optional zero-padded prefix, wall-clock micros, random suffix."""
+    now = datetime.now(timezone.utc)
+    micros = int(now.timestamp()) * 1_000_000 + now.microsecond
+    head = f"{prefix:012d}-" if prefix is not None else ""
+    return f"{head}{micros:020d}-{uuid.uuid4().hex[:8]}"
 
-    Partition values are escaped in folder names, so ``/``, ``:`` and ``+``
-    in a value are stored and read back intact.
-    """
+
+def run_path(root: str, run_id: str) -> str:
+    return f"{root.rstrip('/')}/runs/run_id={run_id}"
+
+
+def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Mark a fully written run as the newest published one (append-only log)."""
+    log = spark.createDataFrame([(run_id, datetime.now(timezone.utc))], "run_id string, published_at timestamp")
+    with micros_timestamps(spark):
+        log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
+
+
+def latest_run(spark: SparkSession, root: str) -> str | None:
+    """The newest published run id under ``root`` (None before the first publication)."""
+    log = read_if_exists(spark, f"{root.rstrip('/')}/published")
+    return None if log is None else log.agg(F.max("run_id")).first()[0]
+
+
+def write_run(df: DataFrame, root: str, run_id: str, name: str, partition: str | None = None) -> str:
+    """Write one dataset of a run into its own new folder (never over an existing one)."""
+    path = f"{run_path(root, run_id)}/{name}"
+    writer = df.write.mode("errorifexists")
+    writer = writer.partitionBy(partition) if partition else writer
     with micros_timestamps(df.sparkSession):
-        df.write.mode("overwrite").partitionBy(partition).parquet(path)
+        writer.parquet(path)
+    return path
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Dataset ``name`` of the newest published run under ``root``.
+
+    Each publication writes a new run and then logs it, so a reader sees
+    either the whole previous run or the whole new one. Earlier runs are
+    kept, never deleted; what a newer run lacks is simply not read.
+    """
+    run_id = latest_run(spark, root)
+    if run_id is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    path = f"{run_path(root, run_id)}/{name}"
+    return spark.read.option("basePath", path).parquet(path)

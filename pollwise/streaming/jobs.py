@@ -16,7 +16,7 @@ from pollwise.plans.ingest import IngestTargets, ingest_responses, records_to_ro
 from pollwise.plans.views import write_views
 from pollwise.sources import responses as resp
 from pollwise.sources.archive import ARCHIVE_FILE_GLOB, archive_rows_of_files, invalid_payloads
-from pollwise.sources.sinks import append_new_keys, append_snapshots, micros_timestamps, read_if_exists
+from pollwise.sources.sinks import append_new_keys, append_snapshots, micros_timestamps, new_run_id, read_if_exists
 from pollwise.operators.series import with_category
 
 RESPONSE_SCHEMA = "fetched_at timestamp, status_code int, body string"
@@ -184,7 +184,8 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
         maxima = read_hourly_maxima(spark, hourly, since=cutoff)
         partial = read_if_exists(spark, rows_path)
         partial = partial.where(F.col("ingest_date") >= F.lit(cutoff.date()))
-        write_views(all_views(series_from_maxima(maxima, partial, at)), views_path)
+        # A retried batch publishes a newer run with the same batch prefix.
+        write_views(all_views(series_from_maxima(maxima, partial, at)), views_path, new_run_id(prefix=batch_id))
 
     stream = read_landed(spark, landing, RESPONSE_SCHEMA, max_files)
     if lateness:

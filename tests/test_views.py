@@ -69,10 +69,17 @@ def test_forecast_matches_least_squares(spark, sf_dir):
 def test_refresh_writes_manifest_and_time(spark, small_dir):
     from pollwise.sources.tables import read_snapshots
 
-    outputs = V.RefreshOutputs.under(fresh_dir(spark, "refresh-test"))
-    V.refresh_charts(read_snapshots(spark, small_dir), outputs, A.DEFAULT_AS_OF)
-    manifest = spark.read.parquet(outputs.manifest)
-    views = spark.read.parquet(outputs.views)
+    root = fresh_dir(spark, "refresh-test")
+    first = V.refresh_charts(read_snapshots(spark, small_dir), root, A.DEFAULT_AS_OF)
+    manifest = V.read_manifest(spark, root)
+    views = V.read_views(spark, root)
     assert manifest.where("kind_order = 2").count() == views.where(F.col("view").startswith("category_")).select(
         "category").distinct().count()
-    assert spark.read.parquet(outputs.refreshed).first().generated_at == "2026-02-28 07:30:00"
+    assert V.read_refreshed(spark, root).first().generated_at == "2026-02-28 07:30:00"
+    second = V.refresh_charts(read_snapshots(spark, small_dir), root, "2026-02-27T12:30:00Z")
+    assert second > first
+    assert V.read_refreshed(spark, root).first().as_of == "2026-02-27T12:30:00Z"
+    # The first run is still on disk: publishing never deletes.
+    from pollwise.sources.sinks import run_path
+
+    assert spark.read.parquet(run_path(root, first) + "/views").count() == views.count()
