@@ -57,15 +57,42 @@ def append_rows(batch: DataFrame, path: str, partition: str = PARTITION_COLUMN)
         batch.write.mode("append").partitionBy(partition).parquet(path)
 
 
+# Stamps known to a target are broadcast up to this many; beyond it the anti-join is salted.
+BROADCAST_STAMP_LIMIT = 200_000
+STAMP_SALTS = 64
+
+
+def without_known_stamps(batch: DataFrame, known: DataFrame, stamp: str) -> DataFrame:
+    """Rows of ``batch`` whose ``stamp`` is not among ``known`` (distinct stamps).
+
+    Every row of a poll shares one stamp, so a plain shuffle join on the
+    stamp would send a whole poll to one task. The known stamps (one row per
+    stored poll) are counted first and broadcast when within
+    ``BROADCAST_STAMP_LIMIT``; past it, each stamp's rows are spread over
+    ``STAMP_SALTS`` salted keys, with the known stamps repeated once per salt.
+    """
+    n_known = known.count()
+    if n_known == 0:
+        return batch
+    if n_known <= BROADCAST_STAMP_LIMIT:
+        return batch.join(F.broadcast(known), on=stamp, how="left_anti")
+    salted = batch.withColumn("_salt", (F.rand() * STAMP_SALTS).cast("int"))
+    spread = known.select(stamp, F.explode(F.sequence(F.lit(0), F.lit(STAMP_SALTS - 1))).alias("_salt"))
+    return salted.join(spread, on=[stamp, "_salt"], how="left_anti").drop("_salt")
+
+
 def new_polls(batch: DataFrame, path: str, stamp: str = "inserted_at_utc",
               partition: str = PARTITION_COLUMN) -> DataFrame:
-    """Rows of ``batch`` whose poll stamp is not yet stored at ``path``."""
+    """Rows of ``batch`` whose poll stamp is not yet stored at ``path``.
+
+    Only the stamp column of the date partitions the batch touches is read.
+    """
     stored = read_if_exists(batch.sparkSession, path)
     if stored is None:
         return batch
     dates = [r[0] for r in batch.select(partition).distinct().collect()]
     known = stored.where(F.col(partition).isin(dates)).select(stamp).distinct()
-    return batch.join(known, on=stamp, how="left_anti")
+    return without_known_stamps(batch, known, stamp)
 
 
 def append_snapshots(batch: DataFrame, path: str, stamp: str = "inserted_at_utc",

@@ -114,3 +114,21 @@ def test_converted_history_gives_the_same_series(spark, odd_dir):
         text_series = {tuple(r) for r in category_series(flat, DEFAULT_AS_OF, hours).collect()}
         native_series = {tuple(r) for r in category_series(native, DEFAULT_AS_OF, hours).collect()}
         assert native_series == text_series
+
+
+def test_anti_join_on_stamps_broadcast_and_salted(spark, monkeypatch):
+    from pollwise.sources import sinks
+
+    stamps = [T0 + dt.timedelta(hours=h) for h in range(6)]
+    # One hot poll (stamp 0) holds most of the rows.
+    batch = spark.createDataFrame([(stamps[0], i) for i in range(300)] + [(s, 1) for s in stamps[1:]],
+                                  "inserted_at_utc timestamp, n int")
+    known = spark.createDataFrame([(stamps[0],), (stamps[3],)], "inserted_at_utc timestamp")
+    want = sorted((r.inserted_at_utc, r.n) for r in batch.collect() if r.inserted_at_utc not in (stamps[0], stamps[3]))
+    broadcast = sinks.without_known_stamps(batch, known, "inserted_at_utc")
+    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.inserted_at_utc, r.n) for r in broadcast.collect()) == want
+    monkeypatch.setattr(sinks, "BROADCAST_STAMP_LIMIT", 1)
+    salted = sinks.without_known_stamps(batch, known, "inserted_at_utc")
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.inserted_at_utc, r.n) for r in salted.collect()) == want
