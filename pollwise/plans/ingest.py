@@ -343,6 +343,19 @@ def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[in
         parsed.unpersist()
 
 
+def native_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored text-layout history rewritten once in the native layout, read back.
+
+    Stamps are instants, categories are lists, and the table is partitioned
+    by ``ingest_date``; rows with unusable stamps are set aside.
+    """
+    from pollwise.sources.tables import read_snapshots
+
+    root = fresh_dir(spark, "native")
+    convert_text_history(read_snapshots(spark, data_dir), f"{root}/snapshots", f"{root}/bad_stamps")
+    return spark.read.parquet(f"{root}/snapshots")
+
+
 # --- jobs over the raw archive --------------------------------------------------
 
 def archive_file_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
