@@ -28,6 +28,24 @@ def _trigger(writer, once: bool, interval: str | None):
     return writer.trigger(availableNow=True) if once or interval is None else writer.trigger(processingTime=interval)
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sets its shuffle (and state store) partition count.
+
+    A streaming query fixes that count at its first start (it is kept in the
+    checkpoint), so it is chosen for the size of the query's state and
+    batches, not taken from whatever the session happens to use.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def read_landed(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Files landed under ``path`` (any depth) as a stream, oldest first."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -39,7 +57,8 @@ def read_landed(spark: SparkSession, path: str, schema: str, max_files: int | No
 # --- continuous ingest ----------------------------------------------------------
 
 def start_ingest(spark: SparkSession, landing: str, targets: IngestTargets, checkpoint: str,
-                 once: bool = True, interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                 once: bool = True, interval: str | None = None, max_files: int | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Ingest responses as they land, with the same stored rows as the batch ingest.
 
     Every micro-batch runs the batch ingest (reject report, archive, primary,
@@ -51,7 +70,7 @@ def start_ingest(spark: SparkSession, landing: str, targets: IngestTargets, chec
         ingest_responses(batch, targets)
 
     writer = read_landed(spark, landing, RESPONSE_SCHEMA, max_files).writeStream.foreachBatch(each_batch)
-    return _trigger(writer.option("checkpointLocation", checkpoint), once, interval).start()
+    return _start(spark, _trigger(writer.option("checkpointLocation", checkpoint), once, interval), state_partitions)
 
 
 # --- hourly maxima ----------------------------------------------------------------
@@ -83,7 +102,8 @@ def hourly_maxima_stream(responses: DataFrame, lateness: str | None = DEFAULT_LA
 
 def start_hourly_maxima(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         lateness: str | None = DEFAULT_LATENESS, once: bool = True,
-                        interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+                        interval: str | None = None, max_files: int | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Append each micro-batch's updated groups to ``table``; read it with :func:`read_hourly_maxima`.
 
     Updates are tagged with their batch id. A retried batch may append its
@@ -94,7 +114,7 @@ def start_hourly_maxima(spark: SparkSession, landing: str, table: str, checkpoin
 
     stream = hourly_maxima_stream(read_landed(spark, landing, RESPONSE_SCHEMA, max_files), lateness)
     writer = stream.writeStream.outputMode("update").foreachBatch(each_batch)
-    return _trigger(writer.option("checkpointLocation", checkpoint), once, interval).start()
+    return _start(spark, _trigger(writer.option("checkpointLocation", checkpoint), once, interval), state_partitions)
 
 
 def append_updates(updates: DataFrame, table: str, batch_id: int) -> None:
@@ -152,7 +172,7 @@ def latest_stamp(spark: SparkSession, rows_path: str) -> datetime | None:
 def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
                        as_of: str | datetime | Callable[[DataFrame], datetime] | None = None,
                        lateness: str | None = None, once: bool = True, interval: str | None = None,
-                       max_files: int | None = None) -> StreamingQuery:
+                       max_files: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep published views current as responses land.
 
     Each micro-batch folds the batch's hourly maxima into ``root/hourly``
@@ -173,16 +193,17 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
             append_snapshots(rows, rows_path, stamp="ts")
         finally:
             rows.unpersist()
-        if read_if_exists(spark, hourly) is None:
+        session = batch.sparkSession  # the stream's own session and settings
+        if read_if_exists(session, hourly) is None:
             return
         at = as_of(batch) if callable(as_of) else as_of
         if at is None:
-            at = latest_stamp(spark, rows_path)
+            at = latest_stamp(session, rows_path)
             if at is None:
                 return
         cutoff = to_utc_datetime(at) - timedelta(hours=DEFAULT_LOOKBACK_HOURS)
-        maxima = read_hourly_maxima(spark, hourly, since=cutoff)
-        partial = read_if_exists(spark, rows_path)
+        maxima = read_hourly_maxima(session, hourly, since=cutoff)
+        partial = read_if_exists(session, rows_path)
         partial = partial.where(F.col("ingest_date") >= F.lit(cutoff.date()))
         # A retried batch publishes a newer run with the same batch prefix.
         write_views(all_views(series_from_maxima(maxima, partial, at)), views_path, new_run_id(prefix=batch_id))
@@ -191,14 +212,15 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
     if lateness:
         stream = stream.withWatermark("fetched_at", lateness)
     writer = stream.writeStream.foreachBatch(each_batch)
-    return _trigger(writer.option("checkpointLocation", checkpoint), once, interval).start()
+    return _start(spark, _trigger(writer.option("checkpointLocation", checkpoint), once, interval), state_partitions)
 
 
 # --- archive replay -----------------------------------------------------------------
 
 def start_archive_replay(spark: SparkSession, landing: str, table: str, invalid_table: str, checkpoint: str,
                          once: bool = True, interval: str | None = None,
-                         max_files: int | None = None, files: bool = False) -> StreamingQuery:
+                         max_files: int | None = None, files: bool = False,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Replay archived payload files into the snapshot table as they are added.
 
     ``landing`` holds either Parquet rows of (file_name, payload) or, with
@@ -225,4 +247,4 @@ def start_archive_replay(spark: SparkSession, landing: str, table: str, invalid_
     else:
         source = read_landed(spark, landing, ARCHIVE_SCHEMA, max_files)
     writer = source.writeStream.foreachBatch(each_batch)
-    return _trigger(writer.option("checkpointLocation", checkpoint), once, interval).start()
+    return _start(spark, _trigger(writer.option("checkpointLocation", checkpoint), once, interval), state_partitions)
