@@ -24,8 +24,10 @@ def read_archive_files(spark, folder: str) -> DataFrame:
     Each file is read whole (it is one poll's payload, a bounded unit of
     work) and keeps its name as written, ``:`` and ``+`` included. On a
     local filesystem such names need Hadoop's raw local filesystem
-    (``spark.hadoop.fs.file.impl=org.apache.hadoop.fs.RawLocalFileSystem``),
-    because the checksumming wrapper cannot build a path for them.
+    (``spark.hadoop.fs.file.impl=org.apache.hadoop.fs.RawLocalFileSystem``
+    at start-up, or ``fs.file.impl`` plus ``fs.file.impl.disable.cache=true``
+    in the session), because the checksumming wrapper cannot build a path
+    for them.
     """
     files = spark.read.option("wholetext", "true").option("pathGlobFilter", ARCHIVE_FILE_GLOB).text(folder)
     return archive_rows_of_files(files)

@@ -32,7 +32,6 @@ def spark(scratch_dir):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch_dir, "checkpoints"))
         .config("spark.driver.memory", "4g")
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

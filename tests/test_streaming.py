@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from pollwise.plans import activity as A
 from pollwise.plans.ingest import IngestTargets, ingest_responses, response_rows
 from pollwise.plans.views import read_views
@@ -83,7 +85,18 @@ def test_stream_view_refresh_equals_batch_views(spark):
     assert {(r[2], r[3]) for r in got if r[0] == "overall" and r[1] == first_hour} == {("Housing", 170), ("Transit", 50), ("Unknown", None)}
 
 
-def test_archive_files_with_colons_replay_in_batch_and_stream(spark):
+@pytest.fixture
+def raw_local_files(spark):
+    # Names with ':' need Hadoop's raw local filesystem (the checksumming one cannot build their paths).
+    keys = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    yield
+    for k in keys:
+        spark.conf.unset(k)
+
+
+def test_archive_files_with_colons_replay_in_batch_and_stream(spark, raw_local_files):
     from pollwise.plans.ingest import replay_rows
     from pollwise.sources.archive import read_archive_files
 
