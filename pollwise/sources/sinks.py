@@ -132,9 +132,18 @@ def mirrored_append(batch: DataFrame, paths: Sequence[str], stamp: str = "insert
 
 
 def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition: str | None = None) -> int:
-    """Append rows whose key is not yet stored at ``path`` (audit and reject tables)."""
+    """Append rows whose key is not yet stored at ``path`` (audit and reject tables); nulls match nulls."""
     stored = read_if_exists(batch.sparkSession, path)
-    fresh = batch if stored is None else batch.join(stored.select(*keys).distinct(), on=list(keys), how="left_anti")
+    if stored is None:
+        fresh = batch
+    else:
+        # Null-safe key equality: a response with no status is still the same response.
+        known = stored.select(*[F.col(k).alias(f"_known_{k}") for k in keys]).distinct()
+        match = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]
+        condition = match[0]
+        for m in match[1:]:
+            condition = condition & m
+        fresh = batch.join(known, on=condition, how="left_anti")
     fresh = fresh.persist()
     try:
         n = fresh.count()

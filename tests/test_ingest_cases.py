@@ -132,3 +132,12 @@ def test_anti_join_on_stamps_broadcast_and_salted(spark, monkeypatch):
     salted = sinks.without_known_stamps(batch, known, "inserted_at_utc")
     assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r.inserted_at_utc, r.n) for r in salted.collect()) == want
+
+
+def test_rerun_reports_a_response_without_status_once(spark):
+    df = responses(spark, [(T0, None, None), (T1, 500, "oops"), (T1 + dt.timedelta(seconds=9), 200, BODY)])
+    targets = I.IngestTargets.under(fresh_dir(spark, "reject-test"))
+    first = I.ingest_responses(df, targets)
+    second = I.ingest_responses(df, targets)
+    assert first.rejected == 2 and second.rejected == 0
+    assert spark.read.parquet(targets.rejected).count() == 2
