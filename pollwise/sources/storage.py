@@ -17,7 +17,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; an error when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # a Spark Connect session has no SparkContext
+            root = None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
