@@ -23,23 +23,25 @@ def random_sample(df: DataFrame, n: int = 50, seed: int = 0) -> DataFrame:
     return df.withColumn("_key", F.rand(seed)).orderBy("_key").limit(n).drop("_key")
 
 
-def _by_id(df: DataFrame, n: int, id_order: Column, stamp: str) -> DataFrame:
+def _by_id(df: DataFrame, n: int, id_col: str, id_order: Column, stamp: str) -> DataFrame:
     ts = parse_stamp(stamp) if dict(df.dtypes)[stamp] == "string" else F.col(stamp)
     keyed = df.withColumn("_ts", ts)
-    order = [id_order, F.asc_nulls_last("_ts"), F.asc_nulls_last(stamp)]
+    # Remaining columns break the last ties, so the same rows come back on every run.
+    rest = [F.asc_nulls_last(f"`{c}`") for c in df.columns if c not in (stamp, id_col)]
+    order = [id_order, F.asc_nulls_last("_ts"), F.asc_nulls_last(stamp), *rest]
     top = keyed.orderBy(*order).limit(n)
     pos = F.row_number().over(Window.orderBy(*order)).cast("int")
     return top.withColumn("pos", pos).drop("_ts")
 
 
 def head_by_id(df: DataFrame, n: int = 25, id_col: str = "id", stamp: str = "inserted_at_utc") -> DataFrame:
-    """The n rows with the smallest ids (then earliest stamp), numbered 1..n."""
-    return _by_id(df, n, F.asc_nulls_last(id_col), stamp)
+    """The n rows with the smallest ids (then earliest stamp, then the other columns), numbered 1..n."""
+    return _by_id(df, n, id_col, F.asc_nulls_last(id_col), stamp)
 
 
 def tail_by_id(df: DataFrame, n: int = 25, id_col: str = "id", stamp: str = "inserted_at_utc") -> DataFrame:
-    """The n rows with the largest ids, largest first (then earliest stamp), numbered 1..n."""
-    return _by_id(df, n, F.desc_nulls_last(id_col), stamp)
+    """The n rows with the largest ids, largest first (then earliest stamp, then the other columns), numbered 1..n."""
+    return _by_id(df, n, id_col, F.desc_nulls_last(id_col), stamp)
 
 
 def row_count(df: DataFrame) -> DataFrame:

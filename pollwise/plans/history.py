@@ -76,13 +76,16 @@ FROM parsed WHERE ts >= TIMESTAMP '2026-02-28 12:30:00' - INTERVAL 14 DAY"""
 FORMAT_TIMESTAMP_SQL = _PARSED + r"""
 SELECT DISTINCT ts, regexp_replace(strftime(ts, '%Y-%m-%dT%H:%M:%S.%f'), '\.000000$', '') || '+00:00' AS text
 FROM parsed WHERE ts IS NOT NULL"""
-HEAD_BY_ID_SQL = _PARSED + """
+# The other stored columns, in table order, break ties left by id and stamp.
+_TIE_KEYS = ", ".join(f"{c} ASC NULLS LAST" for c in (
+    "name", "slug", "reason", "script", "categories", "contactAreas", "outcomeModels", "active", "createdAt", "calls"))
+HEAD_BY_ID_SQL = _PARSED + f"""
 SELECT * EXCLUDE (ts), CAST(row_number() OVER (ORDER BY id ASC NULLS LAST, ts ASC NULLS LAST,
-                                                  inserted_at_utc ASC NULLS LAST) AS INTEGER) AS pos
+                                                  inserted_at_utc ASC NULLS LAST, {_TIE_KEYS}) AS INTEGER) AS pos
 FROM parsed QUALIFY pos <= 25"""
-TAIL_BY_ID_SQL = _PARSED + """
+TAIL_BY_ID_SQL = _PARSED + f"""
 SELECT * EXCLUDE (ts), CAST(row_number() OVER (ORDER BY id DESC NULLS LAST, ts ASC NULLS LAST,
-                                                  inserted_at_utc ASC NULLS LAST) AS INTEGER) AS pos
+                                                  inserted_at_utc ASC NULLS LAST, {_TIE_KEYS}) AS INTEGER) AS pos
 FROM parsed QUALIFY pos <= 25"""
 UPSERT_SNAPSHOTS_SQL = _PARSED + f""", stored AS (
   SELECT id, ts AS inserted_at_utc, max(calls) AS calls FROM parsed WHERE ts IS NOT NULL GROUP BY 1, 2

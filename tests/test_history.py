@@ -42,10 +42,9 @@ def test_matches_sql(spark, request, folder, job, sql):
 def test_head_and_tail_by_id(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     got = job(spark, data_dir)
-    # Rows tied in id and stamp may come in either order: compare the ordered keys.
-    key = ["pos", "id", "inserted_at_utc"]
-    assert rows_of_spark(got, key) == Counter(
-        tuple(r) for r in duck(data_dir).sql(sql).select(*key).fetchall())
+    # Every column breaks ties, so whole rows and their positions match.
+    assert_same(got, duck(data_dir), sql)
+    assert sorted(r.pos for r in got.collect()) == list(range(1, 26))
 
 
 def test_random_sample_size_and_subset(spark, odd_dir):
