@@ -57,16 +57,21 @@ def invalid_payloads(archive: DataFrame) -> DataFrame:
 
 
 def archive_records(archive: DataFrame) -> DataFrame:
-    """One row per record of each valid archived payload, stamped from its file name.
+    """One row per record of each valid archived payload, with the poll's stamp.
 
-    ``[]`` and invalid payloads give no rows; every row comes from one file.
+    Accepts both archive shapes: rows of (file_name, payload), where the
+    stamp is recovered from the file name, and the archive this library
+    writes, (inserted_at_utc, ingest_date, payload), where it is stored.
+    ``[]`` and invalid payloads give no rows; every row comes from one
+    archived payload.
     """
-    parsed = archive.select(
-        "file_name",
-        stamp_from_file_name("file_name").alias("fetched_at"),
-        F.try_parse_json("payload").alias("parsed"),
-        "payload",
-    )
+    if "inserted_at_utc" in archive.columns:
+        source = F.col("inserted_at_utc").cast("string").alias("file_name")
+        stamp = F.col("inserted_at_utc").alias("fetched_at")
+    else:
+        source = F.col("file_name")
+        stamp = stamp_from_file_name("file_name").alias("fetched_at")
+    parsed = archive.select(source, stamp, F.try_parse_json("payload").alias("parsed"), "payload")
     records = payload_records(F.col("parsed"), F.col("payload"))
     return parsed.where(F.col("parsed").isNotNull() & F.col("fetched_at").isNotNull()).select(
         "file_name", "fetched_at", F.explode(records).alias("record"))

@@ -159,3 +159,12 @@ def test_replay_archive_matches_python(spark, sf_dir):
 
     got = Counter((r.id, r.calls, r.s) for r in df.select("id", "calls", format_stamp("inserted_at_utc").alias("s")).collect())
     assert got == want
+
+
+def test_replaying_the_written_archive_rebuilds_the_table(spark, odd_dir):
+    targets = I.IngestTargets.under(fresh_dir(spark, "replay-own"))
+    I.ingest_responses(read_responses(spark, odd_dir), targets)
+    primary = spark.read.parquet(targets.primary).select(*I.SNAPSHOT_COLUMNS)
+    replayed = I.replay_rows(spark.read.parquet(targets.archive)).select(*I.SNAPSHOT_COLUMNS)
+    assert primary.count() > 0
+    assert primary.exceptAll(replayed).count() == 0 and replayed.exceptAll(primary).count() == 0
