@@ -126,3 +126,16 @@ def test_archive_files_with_colons_replay_in_batch_and_stream(spark, raw_local_f
     jobs.start_archive_replay(spark, folder, table, invalid, f"{root}/ck", files=True).awaitTermination()
     assert spark.read.parquet(table).count() == 3
     assert [r.file_name for r in spark.read.parquet(invalid).collect()] == ["data_2026-02-20T10:00:02+00:00.json"]
+
+
+def test_stream_view_refresh_defaults_to_the_latest_stamp(spark):
+    root = fresh_dir(spark, "stream-latest")
+    landing = f"{root}/landing"
+    polls = responses(spark, [0, 1, 2, 3])
+    land(polls, f"{landing}/a")
+    jobs.start_view_refresh(spark, landing, f"{root}/out", f"{root}/ck").awaitTermination()
+    got = sorted(map(tuple, read_views(spark, f"{root}/out/views").collect()))
+    latest = START + dt.timedelta(hours=3)  # the last landed poll
+    series = A.category_series(response_rows(polls), latest)
+    want = sorted(map(tuple, A.all_views(series).select("view", "hour", "category", "calls", "hourly_calls").collect()))
+    assert got == want and len(got) > 0
