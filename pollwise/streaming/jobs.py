@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollwise.functions.timestamps import instant_literal, to_utc_datetime, utc_date
-from pollwise.operators.series import DEFAULT_LOOKBACK_HOURS, counter_diff_column, fill_zero, forward_fill_column
+from pollwise.operators.series import (
+    DEFAULT_LOOKBACK_HOURS,
+    counter_diff_column,
+    fill_zero,
+    forward_fill_column,
+    with_category,
+)
 from pollwise.plans.activity import all_views
 from pollwise.plans.ingest import IngestTargets, ingest_responses, records_to_rows, replay_rows
 from pollwise.plans.views import write_views
 from pollwise.sources import responses as resp
 from pollwise.sources.archive import ARCHIVE_FILE_GLOB, archive_rows_of_files, invalid_payloads
 from pollwise.sources.sinks import append_new_keys, append_snapshots, micros_timestamps, new_run_id, read_if_exists
-from pollwise.operators.series import with_category
 
 RESPONSE_SCHEMA = "fetched_at timestamp, status_code int, body string"
 ARCHIVE_SCHEMA = "file_name string, payload string"
