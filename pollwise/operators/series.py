@@ -108,14 +108,14 @@ def hourly_max(rows: DataFrame, key: str = "category", ts: str = "ts", value: st
 
     Rows with a null key are dropped. Partial aggregation collapses each
     task's rows before the shuffle, so repeated rows and hot keys cost little.
-    The null key is removed after aggregation so that the key expression
-    (a JSON decode) is not copied into the scan filter and evaluated twice.
+    The null key is dropped after aggregation, and the condition also names
+    the group's row count (never negative), so Catalyst cannot push it below
+    the aggregate: pushed down, the key expression (a JSON decode) would be
+    copied into the scan filter and evaluated twice per row.
     """
-    return (
-        rows.groupBy(floor_hour(ts).alias("hour"), F.col(key))
-        .agg(F.max(value).alias(value))
-        .where(F.col(key).isNotNull())
-    )
+    grouped = rows.groupBy(floor_hour(ts).alias("hour"), F.col(key)).agg(
+        F.max(value).alias(value), F.count(F.lit(1)).alias("_rows"))
+    return grouped.where(F.col(key).isNotNull() | (F.col("_rows") < 0)).drop("_rows")
 
 
 def _ordered(keys: str | list[str], order: str):

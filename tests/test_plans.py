@@ -71,3 +71,10 @@ def test_top_k_plans_are_bounded(spark, small_dir):
     flat = read_snapshots(spark, small_dir)
     for df in (inspection.random_sample(flat, 50), inspection.head_by_id(flat, 25)):
         assert "TakeOrderedAndProject(limit=" in plan_of(df)
+
+
+def test_categories_are_decoded_once_per_row(spark, small_dir):
+    # The scan filter must not carry the categories decode; only the projection does.
+    text = plan_of_formatted(A.hourly_activity(spark, small_dir))
+    scan_filter = [line for line in text.split("\n") if line.startswith("Condition") and "inserted_at_utc" in line]
+    assert scan_filter and all("from_json" not in line and "parseJson" not in line for line in scan_filter)
