@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.categories import decode_categories
 from pollwise.functions.timestamps import epoch_micros, floor_hour, parse_stamp
+from pollwise.operators.series import non_null_groups
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
@@ -57,8 +58,8 @@ def name_variants(rows: DataFrame, categories: str = "categories") -> DataFrame:
     bounded by the number of distinct spellings.
     """
     first = F.get(decode_categories(categories), 0)["name"]
-    exact = rows.select(first.alias("name")).where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.count(F.lit(1)).alias("n"))
+    exact = non_null_groups(rows.select(first.alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n")),
+                            "name", "n")
     normalised = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
     grouped = exact.groupBy(normalised.alias("normalised")).agg(
         F.sort_array(F.collect_list("name")).alias("variants"), F.sum("n").alias("n_rows"))

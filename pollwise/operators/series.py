@@ -115,7 +115,18 @@ def hourly_max(rows: DataFrame, key: str = "category", ts: str = "ts", value: st
     """
     grouped = rows.groupBy(floor_hour(ts).alias("hour"), F.col(key)).agg(
         F.max(value).alias(value), F.count(F.lit(1)).alias("_rows"))
-    return grouped.where(F.col(key).isNotNull() | (F.col("_rows") < 0)).drop("_rows")
+    return non_null_groups(grouped, key, "_rows").drop("_rows")
+
+
+def non_null_groups(grouped: DataFrame, key: str, count_col: str) -> DataFrame:
+    """Drop the null-key group of an aggregate, keeping the drop above the aggregate.
+
+    ``count_col`` is the group's row count; naming it (it is never negative)
+    stops Catalyst from pushing the condition below the aggregate, where it
+    would copy an expensive key expression (such as a JSON decode) into the
+    scan filter and evaluate it twice per row.
+    """
+    return grouped.where(F.col(key).isNotNull() | (F.col(count_col) < 0))
 
 
 def _ordered(keys: str | list[str], order: str):

@@ -33,6 +33,7 @@ from pollwise.operators.series import (
     forward_fill,
     hourly_max,
     hourly_series,
+    non_null_groups,
     snapshot_rows,
     trailing_window,
     with_category,
@@ -448,9 +449,10 @@ def category_issue_counts(spark: SparkSession, data_dir: str, as_of: str | datet
     from pollwise.functions.timestamps import floor_hour
 
     flat = read_snapshots(spark, data_dir).select("id", "calls", "categories", "inserted_at_utc")
-    rows = with_category(trailing_window(flat, as_of)).where(F.col("category").isNotNull())
-    return rows.groupBy(floor_hour("ts").alias("hour"), "category").agg(
+    rows = with_category(trailing_window(flat, as_of))
+    counts = rows.groupBy(floor_hour("ts").alias("hour"), "category").agg(
         F.countDistinct("id").alias("n_issues"), F.count(F.lit(1)).alias("n_rows"))
+    return non_null_groups(counts, "category", "n_rows")
 
 
 def approx_distinct_issues(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -460,8 +462,9 @@ def approx_distinct_issues(spark: SparkSession, data_dir: str, rsd: float = 0.01
     relative standard deviation is ``rsd``. Categories themselves are exact.
     """
     rows = with_category(read_snapshots(spark, data_dir).select("id", "categories"))
-    counts = rows.groupBy("category").agg(F.approx_count_distinct("id", rsd).cast("double").alias("n_issues_est"))
-    return counts.where(F.col("category").isNotNull())
+    counts = rows.groupBy("category").agg(F.approx_count_distinct("id", rsd).cast("double").alias("n_issues_est"),
+                                          F.count(F.lit(1)).alias("_rows"))
+    return non_null_groups(counts, "category", "_rows").drop("_rows")
 
 
 def approx_call_quantiles(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF,
@@ -481,9 +484,10 @@ def approx_call_quantiles(spark: SparkSession, data_dir: str, as_of: str | datet
     kept = trailing_window(flat, as_of).select("id", "inserted_at_utc", "calls", "categories",
                                                 fingerprint.alias("row_hash"))
     distinct = kept.dropDuplicates(["row_hash", "id", "inserted_at_utc", "calls"])
-    rows = with_category(distinct).where(F.col("calls").isNotNull() & F.col("category").isNotNull())
+    rows = with_category(distinct.where(F.col("calls").isNotNull()))
     q = F.percentile_approx("calls", [0.5, 0.9], accuracy)
-    return rows.groupBy("category").agg(q.alias("q")).select(
+    grouped = rows.groupBy("category").agg(q.alias("q"), F.count(F.lit(1)).alias("_rows"))
+    return non_null_groups(grouped, "category", "_rows").select(
         "category", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90"))
 
 

@@ -15,6 +15,8 @@ from pollwise.operators.series import (
     counter_diff_column,
     fill_zero,
     forward_fill_column,
+    hourly_max,
+    non_null_groups,
     with_category,
 )
 from pollwise.plans.activity import all_views
@@ -100,9 +102,9 @@ def hourly_maxima_stream(responses: DataFrame, lateness: str | None = DEFAULT_LA
     rows = stream_rows(responses)
     if lateness is not None:
         rows = rows.withWatermark("ts", lateness)
-    grouped = rows.groupBy(F.window("ts", "1 hour"), "category").agg(F.max("calls").alias("calls"))
-    return grouped.where(F.col("category").isNotNull()).select(
-        F.col("window.start").alias("hour"), "category", "calls")
+    grouped = rows.groupBy(F.window("ts", "1 hour"), "category").agg(
+        F.max("calls").alias("calls"), F.count(F.lit(1)).alias("_rows"))
+    return non_null_groups(grouped, "category", "_rows").select(F.col("window.start").alias("hour"), "category", "calls")
 
 
 def start_hourly_maxima(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -192,8 +194,7 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = stream_rows(batch).withColumn("ingest_date", utc_date("ts")).persist()
         try:
-            updates = rows.where(F.col("category").isNotNull()).groupBy(
-                F.window("ts", "1 hour").start.alias("hour"), "category").agg(F.max("calls").alias("calls"))
+            updates = hourly_max(rows)
             append_updates(updates, hourly, batch_id)
             append_snapshots(rows, rows_path, stamp="ts")
         finally:
