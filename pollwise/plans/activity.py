@@ -17,7 +17,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pollwise.functions.timestamps import format_in_zone, parse_stamp
+from pollwise.functions.categories import categories_valid
+from pollwise.functions.categories import decode_categories as decode_category_list
+from pollwise.functions.timestamps import floor_hour, format_in_zone, parse_stamp
 from pollwise.functions.views import (
     CATEGORY_TITLE_PREFIX,
     OVERALL_VIEW,
@@ -261,8 +263,6 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def floor_hour_of_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct parseable stamp text with the start of its UTC hour."""
-    from pollwise.functions.timestamps import floor_hour
-
     stamps = read_snapshots(spark, data_dir).select("inserted_at_utc").distinct()
     parsed = stamps.withColumn("ts", parse_stamp("inserted_at_utc")).where(F.col("ts").isNotNull())
     return parsed.select("inserted_at_utc", floor_hour("ts").alias("hour"))
@@ -276,11 +276,9 @@ def primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct categories text, its decoded list and whether it is valid JSON."""
-    from pollwise.functions.categories import categories_valid
-    from pollwise.functions.categories import decode_categories as decode
-
     texts = read_snapshots(spark, data_dir).select("categories").where(F.col("categories").isNotNull()).distinct()
-    return texts.select("categories", decode("categories").alias("decoded"), categories_valid("categories").alias("valid"))
+    return texts.select("categories", decode_category_list("categories").alias("decoded"),
+                        categories_valid("categories").alias("valid"))
 
 
 def project_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,8 +444,6 @@ def missing_hours_of(spark: SparkSession, data_dir: str, as_of: str | datetime =
 
 def category_issue_counts(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Distinct issues and rows behind each category in each hour of the window."""
-    from pollwise.functions.timestamps import floor_hour
-
     flat = read_snapshots(spark, data_dir).select("id", "calls", "categories", "inserted_at_utc")
     rows = with_category(trailing_window(flat, as_of))
     counts = rows.groupBy(floor_hour("ts").alias("hour"), "category").agg(

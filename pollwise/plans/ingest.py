@@ -25,7 +25,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.functions.timestamps import floor_hour, format_stamp, utc_date
+from pollwise.functions.categories import decode_categories
+from pollwise.functions.timestamps import floor_hour, format_stamp, parse_stamp, utc_date
+from pollwise.operators.drift import drift_report
 from pollwise.operators.flatten import flatten_records, rename_if_present
 from pollwise.operators.series import hourly_series, snapshot_rows as windowed_rows
 from pollwise.sources import archive as arch
@@ -39,7 +41,7 @@ from pollwise.sources.sinks import (
     write_run,
 )
 from pollwise.sources.storage import fresh_dir
-from pollwise.sources.tables import read_archive, read_responses
+from pollwise.sources.tables import read_archive, read_responses, read_snapshots
 
 JSON_TEXT_FIELDS = ("contactAreas", "outcomeModels")
 RESPONSES_AS_OF = "2026-03-02T23:30:00Z"
@@ -305,8 +307,6 @@ def responses_to_activity(spark: SparkSession, data_dir: str, as_of: str | datet
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path seen in landed records, with when it first and last appeared."""
-    from pollwise.operators.drift import drift_report
-
     return drift_report(resp.response_records(read_responses(spark, data_dir)))
 
 
@@ -321,9 +321,6 @@ def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[in
     ``read_latest(spark, rejected, "rows")``). Returns (rows converted, rows
     rejected); rerunning skips polls already converted.
     """
-    from pollwise.functions.categories import decode_categories
-    from pollwise.functions.timestamps import parse_stamp
-
     parsed = flat.withColumn("_ts", parse_stamp("inserted_at_utc")).persist()
     try:
         bad = parsed.where(F.col("_ts").isNull()).drop("_ts")
@@ -349,8 +346,6 @@ def native_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Stamps are instants, categories are lists, and the table is partitioned
     by ``ingest_date``; rows with unusable stamps are set aside.
     """
-    from pollwise.sources.tables import read_snapshots
-
     root = fresh_dir(spark, "native")
     convert_text_history(read_snapshots(spark, data_dir), f"{root}/snapshots", f"{root}/bad_stamps")
     return spark.read.parquet(f"{root}/snapshots")

@@ -186,8 +186,10 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
     (max again, safe on replay), stores the rows of the batch under
     ``root/rows`` by date (for the partially cut first hour, skipping polls
     already stored), then recomputes differences and every view at ``as_of``
-    from the small hourly table and replaces ``root/views``. Without an
-    ``as_of`` each refresh uses the latest fetch instant stored so far.
+    from the small hourly table and publishes them as a new run of
+    ``root/views`` (read with :func:`pollwise.plans.views.read_views`).
+    Without an ``as_of`` each refresh uses the latest fetch instant stored
+    so far.
     """
     hourly, rows_path, views_path = f"{root}/hourly", f"{root}/rows", f"{root}/views"
 
