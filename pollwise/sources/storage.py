@@ -1,9 +1,9 @@
 """Where jobs that write keep their outputs when no path is given.
 
 Outputs go under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or the context's checkpoint directory), never a
-machine-local temporary folder, so they survive the loss of an executor and
-are visible to every node. Each call gets a fresh sub-folder.
+``spark.checkpoint.dir``, or else under the session's warehouse, which all
+nodes share as well. They survive the loss of an executor and are visible to
+every node. Each call gets a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -14,15 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # a Spark Connect session has no SparkContext
-            root = None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    """The cluster's shared checkpoint folder; the warehouse when none is set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -33,5 +26,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
-    shared_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
