@@ -7,7 +7,9 @@ side when encoding their joined symbols gives the same two tokens back. The
 encoder keeps that last token for each recent prefix. No token is longer than
 the merge list's lookahead (its longest token), so what comes next can only
 build on that many prefixes: once these agree on an earlier token, it is final
-and is emitted. Words of any length are thus encoded in constant memory.
+and is emitted. Words of any length are thus encoded in constant memory. Words
+no longer than the lookahead, nearly all, fit the encoder's window whole; they
+are merged there at once, many words together.
 
 The tokenizer file's own steps come first: NFC, white space to single blanks,
 lower case, and the split into words. Texts may hold the strings of special
@@ -21,7 +23,7 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -32,13 +34,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from pollwise.llm.tables import read
+from pollwise.llm.tables import read, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose tokens a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
-#: Longer words are not remembered.
-LONG_WORD = 64
+#: Words, with what else stands between two blanks, whose ids a worker remembers; then it starts anew.
+REMEMBERED_CHUNKS = 400_000
+#: Pairs of tokens that the encoder remembers.
+REMEMBERED_PAIRS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -59,10 +61,11 @@ class StreamEncoder:
         #: Symbols that the longest token joins: how far the encoder must look ahead and back.
         self.lookahead = max(len(token.removesuffix(word_end)) for token in vocabulary)
         self.adjacent: dict[tuple[str, str], bool] = {}
-        #: Vocabulary entries that their own symbols encode to; no other token is ever emitted.
-        self.whole = {token for token in vocabulary if self.merged(self.split(token)) == [token]}
-        #: Every string that some token ends with; a longer look back is in vain beyond these.
-        self.endings = {token[i:] for token in self.whole for i in range(len(token.removesuffix(word_end)))}
+        #: Every string that some token ends with, and whether it is a token that its own symbols encode to.
+        #: No other token is ever emitted, and looking further back than these strings is in vain.
+        whole = [token for token in vocabulary if self.merged(self.split(token)) == [token]]
+        self.known = dict.fromkeys((token[i:] for token in whole for i in range(len(token.removesuffix(word_end)))), False)
+        self.known |= dict.fromkeys(whole, True)
 
     def merged(self, symbols: list[str]) -> list[str]:
         """The plain rule for short runs: join the pair of lowest rank, leftmost first, until none is left."""
@@ -103,7 +106,7 @@ class StreamEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self.adjacent) >= 4 * REMEMBERED_WORDS:
+        if len(self.adjacent) >= REMEMBERED_PAIRS:
             self.adjacent.clear()
         self.adjacent[left, right] = apart
         return apart
@@ -121,70 +124,54 @@ class StreamEncoder:
             self.borders[side][token] = parts
         return parts
 
-    def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
-        """Encode one word; its last symbol carries the word end."""
-        recent = ""  # the last ``lookahead`` symbols
-        # For each recent prefix, by length: its last token and the length before that token.
-        last: dict[int, tuple[str, int]] = {0: ("", 0)}
-        start = end = 0
-        endings, whole, adjacent, lookahead = self.endings, self.whole, self.adjacent, self.lookahead
-        longest = lookahead + len(self.word_end)
-        for symbol in symbols:
-            end += 1
-            recent = (recent + symbol)[-longest:]
-            token_end = len(recent) - len(symbol) + 1
+    def tokens(self, word: str) -> Iterator[str]:
+        """Encode one word of symbols; the word end belongs to its last one."""
+        # For each prefix from ``start`` on: its last token and the length before that token.
+        lasts, befores = [""], [0]
+        known, adjacent, lookahead = self.known, self.adjacent, self.lookahead
+        start, size = 0, len(word)
+        for end in range(1, size + 1):
+            mark = self.word_end if end == size else ""
             for before in range(end - 1, max(start, end - lookahead) - 1, -1):
-                token = recent[token_end - end + before :]
-                if token not in endings:
+                token = word[before:end] + mark
+                whole = known.get(token)
+                if whole is None:
                     break
-                if token in whole and before in last:
-                    left = last[before][0]
+                if whole:
+                    left = lasts[before - start]
                     fits = not before or adjacent.get((left, token))
-                    if fits or fits is None and self.may_follow(left, token):
-                        last[end] = token, before
+                    if fits is None:
+                        fits = self.may_follow(left, token)
+                    if fits:
+                        lasts.append(token)
+                        befores.append(before)
                         break
-            if end - start > 2 * self.lookahead:
-                settled = self._settled(last, start, end)
-                yield from self._path(last, start, settled)
-                for length in range(start, settled):
-                    last.pop(length, None)
+            if end - start >= 2 * lookahead and end < size:
+                settled = self._settled(befores, start, end)
+                yield from self._path(lasts, befores, start, settled)
+                del lasts[: settled - start], befores[: settled - start]
                 start = settled
-        yield from self._path(last, start, end)
+        yield from self._path(lasts, befores, start, size)
 
     @staticmethod
-    def _path(last: dict[int, tuple[str, int]], start: int, end: int) -> list[str]:
+    def _path(lasts: list[str], befores: list[int], start: int, end: int) -> list[str]:
         """The tokens between two prefixes, found from the back."""
         path = []
         while end > start:
-            token, end = last[end]
-            path.append(token)
+            path.append(lasts[end - start])
+            end = befores[end - start]
         return path[::-1]
 
-    def _settled(self, last: dict[int, tuple[str, int]], start: int, end: int) -> int:
+    def _settled(self, befores: list[int], start: int, end: int) -> int:
         """The longest prefix that the encodings of all recent prefixes share."""
-        heads = {length for length in range(end - self.lookahead + 1, end + 1) if length in last}
+        heads = set(range(end - self.lookahead + 1, end + 1))
         while len(heads) > 1:
             furthest = max(heads)
             heads.remove(furthest)
-            heads.add(max(start, last[furthest][1]))
+            heads.add(max(start, befores[furthest - start]))
         return heads.pop()
 
 
-class _Seen(dict):
-    """Ids of the words seen of late, computed when first asked for."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
-        if len(word) <= LONG_WORD:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class Tokenizer:
     """Encoder and decoder of a byte-level tokenizer file with word ends."""
 
@@ -197,32 +184,102 @@ class Tokenizer:
         self.special = {x["content"]: x["id"] for x in rules["added_tokens"]}
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")" if self.special else "((?!))")
         self.split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.symbols = byte_symbols()
-        self.words = _Seen(self._word)
-        self.chunks = _Seen(lambda chunk: b"".join(map(self.words.__getitem__, self.split.findall(chunk))))
+        self.symbols = dict(enumerate(byte_symbols()))
+        # What the tables of merges say of a pair of ids: its rank and the id it becomes.
+        pairs = [(self.vocabulary[a] << 32 | self.vocabulary[b], rank, self.vocabulary[a + b]) for (a, b), rank in self.stream.ranks.items()]
+        self.pairs, self.ranks, self.joined = np.array(sorted(pairs), np.int64).T.copy()
+        self.inner = np.array([self.vocabulary[x] for x in self.symbols.values()], np.int64)
+        self.last = np.array([self.vocabulary[x + self.word_end] for x in self.symbols.values()], np.int64)
+        # Ids of what stands between blanks. Special tokens have a blank in front, so no text looks like one.
+        self.specials = {" " + x: number.to_bytes(4, "little") for x, number in self.special.items()}
+        self.chunks = dict(self.specials)
         names = self.vocabulary | self.special
         self.names = [""] * (max(names.values()) + 1)
         for name, number in names.items():
             self.names[number] = name
         self.pieces = [name.encode() for name in self.names]
 
-    def _word(self, word: str) -> bytes:
-        data = word.encode()
-        symbols = (self.symbols[b] + (self.word_end if i == len(data) else "") for i, b in enumerate(data, 1))
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of ids (or one beyond all) and the id it becomes."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.ranks[at], len(self.ranks)), self.joined[at]
+
+    def _short(self, words: list[bytes]) -> list[bytes]:
+        """Encode words that the encoder's window holds whole, all at once: one merge of each word at a time."""
+        sizes = np.array([len(word) for word in words])
+        codes = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(sizes)
+        tokens = self.inner[codes]
+        tokens[ends - 1] = self.last[codes[ends - 1]]
+        word = np.repeat(np.arange(len(words)), sizes)
+        never = len(self.ranks)
+        # Each token with its right neighbour; the last of a word has none.
+        ranks, joined = self._rank(tokens, np.append(tokens[1:], 0))
+        ranks[ends - 1] = never
+        parts = []
+        while len(tokens):
+            firsts = np.flatnonzero(np.diff(word, prepend=-1))
+            place = np.arange(len(tokens))
+            best = np.minimum.reduceat(ranks << 32 | place, firsts)
+            open_words = best >> 32 < never
+            done = ~np.repeat(open_words, np.diff(np.append(firsts, len(tokens))))
+            parts.append((word[done], tokens[done]))
+            at = best[open_words] & 0xFFFFFFFF
+            closes = word[np.minimum(at + 2, len(word) - 1)] != word[at]
+            closes |= at + 2 >= len(word)
+            tokens[at] = joined[at]
+            kept = ~done
+            kept[at + 1] = False
+            # Only the pairs on both sides of a merge change.
+            right = np.minimum(at + 2, len(tokens) - 1)
+            ranks[at], joined[at] = self._rank(tokens[at], tokens[right])
+            ranks[at[closes]] = never
+            left = at[(at > 0) & (word[at - 1] == word[at])]
+            ranks[left - 1], joined[left - 1] = self._rank(tokens[left - 1], tokens[left])
+            word, tokens, ranks, joined = word[kept], tokens[kept], ranks[kept], joined[kept]
+        owner, ids = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order = np.argsort(owner, kind="stable")
+        data = ids[order].astype("<u4").tobytes()
+        bounds = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+        return [data[start:end] for start, end in zip([0, *bounds], bounds)]
+
+    def _long(self, word: bytes) -> bytes:
+        symbols = word.decode("latin-1").translate(self.symbols)
         return np.fromiter(map(self.vocabulary.__getitem__, self.stream.tokens(symbols)), "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text, as little-endian unsigned 32-bit integers."""
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode the words of ``chunks`` and remember the ids of each chunk."""
+        split = {chunk: self.split.findall(chunk) for chunk in chunks}
+        words = list({word for found in split.values() for word in found})
+        data = [word.encode() for word in words]
+        short = [i for i, word in enumerate(data) if len(word) <= self.stream.lookahead]
+        ids = dict(zip((words[i] for i in short), self._short([data[i] for i in short]) if short else []))
+        for word, raw in zip(words, data, strict=True):
+            if word not in ids:
+                ids[word] = self._long(raw)
+        for chunk, found in split.items():
+            self.chunks[chunk] = ids[found[0]] if len(found) == 1 else b"".join(map(ids.__getitem__, found))
+
+    def _between_blanks(self, text: str) -> list[str]:
+        """What lies between the blanks of a text, in lower case; no word holds white space."""
         out = []
         for part in self.special_strings.split(text) if "<|" in text else [text]:
             if part in self.special:
-                out.append(self.special[part].to_bytes(4, "little"))
+                out.append(" " + part)
             else:
                 # Lower case letter by letter: a capital sigma at a word's end is no exception.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                # No word holds white space, so what lies between blanks can be split on its own.
-                out.extend(map(self.chunks.__getitem__, plain.replace("\n", " ").split(" ")))
-        return b"".join(out)
+                out += plain.replace("\n", " ").split(" ")
+        return out
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as little-endian unsigned 32-bit integers."""
+        chunks = [self._between_blanks(text) for text in texts]
+        if len(self.chunks) > REMEMBERED_CHUNKS:
+            self.chunks = dict(self.specials)
+        self._learn(set().union(*chunks) - self.chunks.keys())
+        return [b"".join(map(self.chunks.__getitem__, found)) for found in chunks]
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' names joined by blanks, as UTF-8: what tokenizer files without a decoder define."""
@@ -234,7 +291,7 @@ class Tokenizer:
         The state is the incomplete UTF-8 character at the end of what was
         read. Bytes that form no character become U+FFFD.
         """
-        values = {symbol: byte for byte, symbol in enumerate(self.symbols)}
+        values = {symbol: byte for byte, symbol in self.symbols.items()}
         state = codecs.getincrementaldecoder("utf-8")("replace")
         for number in ids:
             name = self.names[number]
@@ -273,9 +330,9 @@ def tokens_of(text: Column, spec: Broadcast) -> Column:
     @arrow_udf("struct<ids:binary,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer, ids, decoded = _tokenizer(spec), [], []
-        for text in texts:
-            ids.append(tokenizer.encode(text.as_py() or ""))
-            decoded.append(hashlib.sha256(tokenizer.decode(ids[-1])).hexdigest())
+        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            ids += tokenizer.encode([text or "" for text in part["text"].to_pylist()])
+            decoded += [hashlib.sha256(tokenizer.decode(x)).hexdigest() for x in ids[len(decoded) :]]
         columns = [
             pa.array(ids, pa.binary()),
             pa.array([len(x) // 4 for x in ids], pa.int64()),
