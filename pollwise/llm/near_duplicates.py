@@ -4,15 +4,15 @@ Two documents are linked when the shingles they share are at least
 ``SIMILARITY`` percent of those that either has. The join is a prefix-tree join:
 
 1. All shingles get one global order: frequent ones last, long ones first.
-   Linked sets share a shingle among the first quarter of each. Documents are
-   grouped by these; most shingles belong to one document and fall away.
+   Linked sets share some shingles among the first of each, about a quarter.
+   Documents are grouped by these; most shingles belong to one document and
+   fall away, and so do documents that share too few.
 2. In each group every set is first compared with the group's smallest. Large
    groups of copies thus come together with one comparison for each member.
 3. Groups that still hold different components put their ordered sets in a
-   prefix tree. Each set walks the tree; sets with a common beginning share the
-   overlap counted so far, and a branch is left as soon as what remains of both
-   sets can't reach the similarity. Groups too large for one task are dealt out
-   in pairs of blocks.
+   prefix tree. Sets with a common beginning share the overlap counted so far,
+   and a branch is left when what remains of the sets can't reach the
+   similarity. Groups too large for one task are dealt out in pairs of blocks.
 4. Links become components.
 
 Equal sets are joined before all this by a 128-bit checksum, and shingles are
@@ -28,9 +28,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from pollwise.llm.components import components
 from pollwise.llm.shingles import shingle_hashes, text_bytes
@@ -41,7 +40,16 @@ SIMILARITY = 75
 #: Frequent shingles that the global order knows by their count. It is an aid to speed: any order gives the same links.
 FREQUENT = 100_000
 #: Sets of one group that a task compares with each other.
-BLOCK_SETS = 256
+BLOCK_SETS = 2048
+
+
+def _least_shared(size):
+    """First shingles that linked sets of ``size`` and more have in common at least.
+
+    Two sets that share c shingles in all share k of them among those that come
+    first, the first size - c + k of each. More than one is asked of larger sets.
+    """
+    return 1 + (F.floor(size / 32) if isinstance(size, Column) else size // 32)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -105,7 +113,8 @@ def _first_shingles(frequent: Broadcast):
                 at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
                 rank = np.where(common[at] == tokens, ranks[at], 0)
             order = np.lexsort((tokens, -lengths, rank))
-            parts.append((tokens[order[: len(tokens) - -(-SIMILARITY * len(tokens) // 100) + 1]], doc_id, len(tokens)))
+            first = len(tokens) - -(-SIMILARITY * len(tokens) // 100) + _least_shared(len(tokens))
+            parts.append((tokens[order[:first]], doc_id, len(tokens)))
             size += len(parts[-1][0])
             if size > 500_000:
                 yield flush()
@@ -129,45 +138,54 @@ def _linked(shared, size_a, size_b):
 
 
 def tree_links(ids: list[int], sets: list[np.ndarray], groups: list[int], sides: list[int] | None = None) -> list[tuple[int, int]]:
-    """Links between sets of different ``groups``, found by walks through a prefix tree.
+    """Links that join different ``groups`` of sets, found by one walk through a prefix tree.
 
-    Sets are ascending arrays. The tree is kept as the sorted list of sets with
-    the length of the beginning each shares with the one before. With ``sides``,
-    only sets of side 0 are compared with sets of side 1.
+    Sets are arrays without repeats; with ``sides``, only sets of different
+    sides are compared. The walk counts the overlap with all sets at once. Sets
+    with a common beginning share the count up to their branch, and a branch is
+    left when no set can be similar to anything on it. Groups that a link joins
+    are one from then on, so there are fewer links than sets.
     """
-    order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
-    links = []
-    beginnings = [0]
-    for before, after in zip(order, order[1:]):
-        n = min(len(sets[before]), len(sets[after]))
-        differs = np.flatnonzero(sets[before][:n] != sets[after][:n])
-        beginnings.append(int(differs[0]) if len(differs) else n)
-    for place, walker in enumerate(order):
-        own = sets[walker]
-        overlap = np.zeros(1, np.int64)  # shared shingles after each step of the present branch
-        pruned = None  # depth at which the branch was left
-        for other_place in range(place + 1, len(order)):
-            other, beginning = order[other_place], beginnings[other_place]
-            if pruned is not None and beginning >= pruned:
-                continue
-            known = min(beginning, len(overlap) - 1)
-            pruned, tokens = None, sets[other]
-            overlap = overlap[: known + 1]
-            rest = tokens[known:]
-            at = np.minimum(np.searchsorted(own, rest), len(own) - 1)
-            overlap = np.concatenate((overlap, overlap[-1] + np.cumsum(own[at] == rest)))
-            # Of the walker, what lies beyond each step; the similarity needs this many shared at least.
-            depth = np.arange(len(overlap))
-            beyond = np.concatenate(([len(own)], len(own) - np.searchsorted(own, tokens, side="right")))
-            # A set on this branch has ``depth`` shingles at least, whatever follows.
-            short = 100 * (overlap + beyond) < SIMILARITY * np.maximum(len(own), depth)
-            if short.any():
-                pruned = int(short.argmax())
-                overlap = overlap[: pruned + 1]
+    tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+    shared = tokens[counts > 1]  # others can't add to an overlap
+    sizes, ids, groups = np.array([len(x) for x in sets]), np.array(ids), np.array(groups)
+    paths = [np.searchsorted(shared, np.sort(x[np.isin(x, shared, assume_unique=True)])) for x in sets]
+    holds = np.zeros((len(shared) + 1, len(sets)), np.int16)
+    for i, path in enumerate(paths):
+        holds[path, i] = 1
+    left = np.cumsum(holds[::-1], axis=0, dtype=np.int32)[::-1]  # shared shingles of each set from a place on
+    order = sorted(range(len(sets)), key=lambda i: paths[i].tolist())
+
+    def common(a: np.ndarray, b: np.ndarray) -> int:
+        n = min(len(a), len(b))
+        differs = np.flatnonzero(a[:n] != b[:n])
+        return int(differs[0]) if len(differs) else n
+
+    branches = [0, *(common(paths[a], paths[b]) for a, b in zip(order, order[1:])), 0]
+    links, counted, dead = [], [(0, np.zeros(len(sets), np.int64))], None
+    for place, i in enumerate(order):
+        if dead is not None and branches[place] >= dead:
+            continue
+        dead, path = None, paths[i]
+        while counted[-1][0] > branches[place]:
+            counted.pop()
+        depth, overlap = counted[-1]
+        branch = branches[place + 1]
+        if branch > depth:
+            overlap = overlap + holds[path[depth:branch]].sum(axis=0)
+            depth = branch
+            counted.append((depth, overlap))
+            if (100 * (overlap + left[path[depth - 1] + 1]) < SIMILARITY * sizes).all():
+                dead = depth
                 continue
-            differ = groups[walker] != groups[other] and (sides is None or sides[walker] != sides[other])
-            if differ and _linked(int(overlap[-1]), len(own), len(tokens)):
-                links.append((ids[walker], ids[other]))
+        overlap = overlap + holds[path[depth:]].sum(axis=0)
+        similar = _linked(overlap, sizes, sizes[i]) & (groups != groups[i])
+        if sides is not None:
+            similar &= np.asarray(sides) != sides[i]
+        for j in np.flatnonzero(similar):
+            if groups[j] != groups[i]:
+                links.append((int(ids[i]), int(ids[j])))
+                groups[groups == groups[j]] = groups[i]
     return links
 
 
@@ -189,9 +207,12 @@ def _groups(docs: DataFrame, described: DataFrame, same: DataFrame) -> DataFrame
     )
     firsts = docs.mapInArrow(_first_shingles(frequent), "token bigint, doc_id bigint, n bigint")
     shared = firsts.withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1").drop("members")
-    groups = stored(
-        stored(shared, "first-shingles").join(same, "doc_id").select("token", "id", "n").distinct(), "first-shingles"
-    )
+    one_each = stored(shared, "first-shingles").join(same, "doc_id").select("token", "id", "n").distinct()
+    several = stored(one_each.withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1"), "first-shingles")
+    # A linked set is no smaller than SIMILARITY percent of this one, so it shares at least so many.
+    needed = _least_shared(F.floor(SIMILARITY * F.col("n") / 100))
+    enough = several.groupBy("id", "n").count().where(F.col("count") >= needed).select("id")
+    groups = stored(several.drop("members").join(enough, "id"), "first-shingles")
     alike = groups.groupBy("token").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
     chosen = alike.where("members > 1").groupBy("members", "who").agg(F.min("token").alias("token")).select("token")
     return stored(groups.join(chosen, "token"), "first-shingles")
