@@ -175,10 +175,16 @@ def training_passages(docs: DataFrame) -> list[tuple[bytes, str]]:
 
     ``docs`` has doc_id, text and lang. A passage starts anywhere in its text.
     """
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id"))
-    start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int")
+    # A share of each language's rows that surely holds enough of them; only these are ranked.
+    lettered = docs.where("lang is not null and text rlike '\\\\p{L}'")
+    sizes = lettered.groupBy("lang").agg(F.count("*").alias("size"))
+    hash_of = lambda n: F.xxhash64("doc_id", F.lit(n))
+    share = F.pmod(hash_of(3), F.lit(1_000_000)) / 1_000_000 < 2 * SAMPLE_PER_LANGUAGE / F.col("size")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(hash_of(1), "doc_id"))
+    start = F.pmod(hash_of(2), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int")
     chosen = (
-        docs.where("lang is not null and text rlike '\\\\p{L}'")
+        lettered.join(sizes, "lang")
+        .where(share)
         .select("doc_id", "lang", F.substring("text", start + 1, F.lit(SAMPLE_CHARS)).alias("passage"))
         .withColumn("nth", nth)
         .where(F.col("nth") <= SAMPLE_PER_LANGUAGE)
