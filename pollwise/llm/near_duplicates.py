@@ -7,13 +7,12 @@ Two documents are linked when the shingles they share are at least
    Linked sets share some shingles among the first of each, about a quarter.
    Documents are grouped by these; most shingles belong to one document and
    fall away, and so do documents that share too few.
-2. In each group every set is first compared with the group's smallest. Large
-   groups of copies thus come together with one comparison for each member.
-3. Groups that still hold different components put their ordered sets in a
-   prefix tree. Sets with a common beginning share the overlap counted so far,
-   and a branch is left when what remains of the sets can't reach the
-   similarity. Groups too large for one task are dealt out in pairs of blocks.
-4. Links become components.
+2. Each group puts its ordered sets in a prefix tree. Sets with a common
+   beginning share the overlap counted so far, and a branch is left when what
+   remains of the sets can't reach the similarity. Groups too large for one task
+   are dealt out in blocks, and then in those pairs of blocks that still hold
+   different components.
+3. Links become components.
 
 Equal sets are joined before all this by a 128-bit checksum, and shingles are
 compared as 64-bit hashes.
@@ -189,17 +188,17 @@ def tree_links(ids: list[int], sets: list[np.ndarray], groups: list[int], sides:
     return links
 
 
-def _links_in_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links within one pair of blocks of a group."""
-    rows = rows.drop_duplicates(["id", "block"])
-    own_block = rows["first"].iloc[0] == rows["second"].iloc[0]
-    sides = None if own_block else (rows["block"] == rows["second"]).astype(int).tolist()
+def _links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links among the sets of one task. With two blocks, only sets of different blocks are compared."""
+    rows = rows.drop_duplicates("id")
     sets = [np.asarray(x, np.int64).view(np.uint64) for x in rows["shingles"]]
-    return pd.DataFrame(tree_links(rows["id"].tolist(), sets, rows["component"].tolist(), sides), columns=["a", "b"], dtype="int64")
+    sides = rows["block"].tolist() if rows["block"].nunique() > 1 else None
+    links = tree_links(rows["id"].tolist(), sets, rows["component"].tolist(), sides)
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _groups(docs: DataFrame, described: DataFrame, same: DataFrame) -> DataFrame:
-    """Sets that share one of their first shingles: token, id, n. Groups with equal members count once."""
+    """Groups of sets that share their first shingles: hub (the smallest id of the group), id."""
     often = described.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
     common = sorted((row.token % (1 << 64), row.n) for row in often.limit(FREQUENT).collect())
     frequent = docs.sparkSession.sparkContext.broadcast(
@@ -213,36 +212,46 @@ def _groups(docs: DataFrame, described: DataFrame, same: DataFrame) -> DataFrame
     needed = _least_shared(F.floor(SIMILARITY * F.col("n") / 100))
     enough = several.groupBy("id", "n").count().where(F.col("count") >= needed).select("id")
     groups = stored(several.drop("members").join(enough, "id"), "first-shingles")
-    alike = groups.groupBy("token").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
-    chosen = alike.where("members > 1").groupBy("members", "who").agg(F.min("token").alias("token")).select("token")
-    return stored(groups.join(chosen, "token"), "first-shingles")
-
-
-def _star_links(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of each group's smallest set with the others."""
-    hubs = groups.groupBy("token").agg(F.min(F.struct("n", "id")).alias("hub"))
-    pairs = groups.join(hubs, "token").where((F.col("id") != F.col("hub.id")) & (100 * F.col("hub.n") >= SIMILARITY * F.col("n")))
-    pairs = pairs.select("id", F.col("hub.id").alias("hub")).distinct()
-    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hubs")), "hub")
-    shared = F.size(F.array_intersect("shingles", "hubs"))
-    return both.where(_linked(shared, F.size("shingles"), F.size("hubs"))).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-
-
-def _tree_links(groups: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
-    """Links between sets of one group that are not in one component yet."""
-    labelled = groups.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = labelled.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    place = F.row_number().over(Window.partitionBy("token").orderBy("component", "id"))
-    rows = stored(
-        labelled.join(mixed.select("token"), "token").withColumn("block", F.floor((place - 1) / BLOCK_SETS).cast("int")), "groups"
+    # Groups with the same smallest set mostly hold the same copies, so they are compared as one.
+    hubs = groups.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
+    return stored(groups.join(hubs, "token").select("hub", "id").distinct(), "groups")
+
+
+def _in_blocks(groups: DataFrame, *order: str) -> DataFrame:
+    """``groups`` with the block of each member."""
+    place = F.row_number().over(Window.partitionBy("hub").orderBy(*order))
+    return groups.withColumn("block", F.floor((place - 1) / BLOCK_SETS).cast("int"))
+
+
+def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join the similar sets of each group: a, b.
+
+    First the sets of a block are compared with each other and with the group's
+    smallest, which brings large groups of copies together. Then pairs of blocks
+    are compared, unless all of their sets are in one component already.
+    """
+    links = "a bigint, b bigint"
+    blocks = stored(_in_blocks(groups, "id"), "groups")
+    with_hub = blocks.union(blocks.select("hub", F.col("hub").alias("id"), "block").distinct()).distinct()
+    first = with_hub.join(sets, "id").select("hub", "block", "id", "shingles", F.lit(0).alias("block_of"), F.col("id").alias("component"))
+    inside = first.groupBy("hub", "block").applyInPandas(
+        lambda rows: _links_in_group(rows.assign(block=rows["block_of"])), links
     )
-    block = rows.groupBy("token", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = block.select("token", F.col("block").alias("first"), F.col("low").alias("low_1"), F.col("high").alias("high_1"))
-    right = block.select("token", F.col("block").alias("second"), F.col("low").alias("low_2"), F.col("high").alias("high_2"))
-    pairs = left.join(right, "token").where("first <= second and least(low_1, low_2) < greatest(high_1, high_2)")
-    dealt = pairs.select("token", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
-    full = rows.join(dealt, ["token", "block"]).join(sets, "id")
-    return full.groupBy("token", "first", "second").applyInPandas(_links_in_blocks, "a bigint, b bigint")
+    inside = stored(inside, "links")
+    large = blocks.where("block > 0").select("hub").distinct()
+    if large.isEmpty():
+        return inside
+    labelled = groups.join(large, "hub").join(components(inside), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = stored(_in_blocks(labelled, "component", "id"), "groups")
+    block = rows.groupBy("hub", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = block.select("hub", F.col("block").alias("first"), F.col("low").alias("low_1"), F.col("high").alias("high_1"))
+    right = block.select("hub", F.col("block").alias("second"), F.col("low").alias("low_2"), F.col("high").alias("high_2"))
+    pairs = left.join(right, "hub").where("first < second and least(low_1, low_2) < greatest(high_1, high_2)")
+    # The sets of a block met in other company before, so each block is also compared with itself again.
+    pairs = pairs.select("hub", "first", "second").union(block.where("low < high").select("hub", "block", "block"))
+    dealt = pairs.select("hub", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+    full = rows.join(dealt, ["hub", "block"]).join(sets, "id")
+    return inside.union(full.groupBy("hub", "first", "second").applyInPandas(_links_in_group, links))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -260,9 +269,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = _groups(docs, described, same.select("doc_id", "id"))
     wanted = stored(groups.select(F.col("id").alias("doc_id")).distinct(), "candidates")
     sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id bigint, shingles array<bigint>"), "full-sets")
-    stars = stored(_star_links(groups, sets), "star-links")
-    links = stars.union(_tree_links(groups, sets, components(stars)))
-    found = components(links)
+    found = components(_links(groups, sets))
     joined = same.join(found, "id", "left")
     return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
