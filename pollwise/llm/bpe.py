@@ -38,7 +38,7 @@ from pollwise.llm.tables import read, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words, with what else stands between two blanks, whose ids a worker remembers; then it starts anew.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 150_000
 #: Pairs of tokens that the encoder remembers.
 REMEMBERED_PAIRS = 200_000
 
@@ -319,34 +319,32 @@ def tokenizer_spec(spark: SparkSession, folder: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def tokens_of(text: Column, spec: Broadcast) -> Column:
+def tokens_of(text: Column, spec: Broadcast, with_ids: bool = True) -> Column:
     """For each text a struct (ids, n_tokens, ids_sha256, decoded_sha256); a null text is empty.
 
-    ``ids`` are little-endian unsigned 32-bit integers. The checksums are of
-    these bytes and of the text decoded from them.
+    ``ids`` are little-endian unsigned 32-bit integers, null unless asked for.
+    The checksums are of these bytes and of the text decoded from them.
     """
-    kind = pa.struct([("ids", pa.binary()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
     @arrow_udf("struct<ids:binary,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, ids, decoded = _tokenizer(spec), [], []
+        tokenizer, columns = _tokenizer(spec), ([], [], [], [])
         for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            ids += tokenizer.encode([text or "" for text in part["text"].to_pylist()])
-            decoded += [hashlib.sha256(tokenizer.decode(x)).hexdigest() for x in ids[len(decoded) :]]
-        columns = [
-            pa.array(ids, pa.binary()),
-            pa.array([len(x) // 4 for x in ids], pa.int64()),
-            pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-            pa.array(decoded, pa.string()),
-        ]
-        return pa.StructArray.from_arrays(columns, fields=list(kind))
+            for ids in tokenizer.encode([text or "" for text in part["text"].to_pylist()]):
+                decoded = hashlib.sha256(tokenizer.decode(ids)).hexdigest()
+                row = ids if with_ids else None, len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded
+                for column, value in zip(columns, row, strict=True):
+                    column.append(value)
+        kinds = pa.binary(), pa.int64(), pa.string(), pa.string()
+        names = ["ids", "n_tokens", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
 
     return encode(text)
 
 
 def token_digests(docs: DataFrame, spec: Broadcast, with_ids: bool = False) -> DataFrame:
     """Per document: doc_id, n_tokens, ids_sha256 and decoded_sha256; and the ids themselves, if asked for."""
-    found = docs.select("doc_id", tokens_of(F.col("text"), spec).alias("found"))
+    found = docs.select("doc_id", tokens_of(F.col("text"), spec, with_ids).alias("found"))
     return found.select("doc_id", *["found.ids"] * with_ids, "found.n_tokens", "found.ids_sha256", "found.decoded_sha256")
 
 
