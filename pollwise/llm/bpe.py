@@ -24,7 +24,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -304,9 +304,9 @@ class Tokenizer:
         yield state.decode(b"", final=True)
 
 
-@cache
+@lru_cache(maxsize=1)
 def _tokenizer(spec: Broadcast) -> Tokenizer:
-    """One tokenizer for each Python worker."""
+    """One tokenizer for each Python worker; that of an earlier job is given up."""
     return Tokenizer(spec.value)
 
 
