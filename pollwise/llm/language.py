@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from pollwise.llm.shingles import text_bytes
-from pollwise.llm.tables import read
+from pollwise.llm.tables import read, stored
 
 #: The answer for a text that is null or has no letter.
 UNDETERMINED = "und"
@@ -177,7 +177,7 @@ def training_passages(docs: DataFrame) -> list[tuple[bytes, str]]:
     """
     # A share of each language's rows that surely holds enough of them; only these are ranked.
     lettered = docs.where("lang is not null and text rlike '\\\\p{L}'")
-    sizes = lettered.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = stored(lettered.groupBy("lang").agg(F.count("*").alias("size")), "languages")
     hash_of = lambda n: F.xxhash64("doc_id", F.lit(n))
     share = F.pmod(hash_of(3), F.lit(1_000_000)) / 1_000_000 < 2 * SAMPLE_PER_LANGUAGE / F.col("size")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(hash_of(1), "doc_id"))
