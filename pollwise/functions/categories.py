@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pollwise.functions.json import is_json, json_value
+
 UNKNOWN_CATEGORY = "Unknown"
-CATEGORY_LIST_TYPE = "array<struct<name:string>>"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def categories_valid(text: Column | str) -> Column:
     """True when the text is valid JSON (``null`` and ``[]`` included)."""
-    return F.try_parse_json(_col(text)).isNotNull()
+    return is_json(_col(text))
 
 
 def decode_categories(text: Column | str) -> Column:
@@ -30,13 +31,8 @@ def decode_categories(text: Column | str) -> Column:
     Null for JSON null, invalid JSON or anything that is not a list; an
     element without a ``name`` key has a null name; escapes are decoded.
     """
-    text = _col(text)
-    # A list is parsed straight into the typed array (cheapest); anything
-    # else (null, NaN, objects, text with leading white space) goes through
-    # the VARIANT parser, which tells JSON null and invalid text apart.
-    as_list = F.from_json(text, CATEGORY_LIST_TYPE)
-    other = F.try_variant_get(F.try_parse_json(text), "$", CATEGORY_LIST_TYPE)
-    return F.when(F.substring(text, 1, 1) == "[", as_list).otherwise(other)
+    listed = F.try_variant_get(json_value(_col(text)), "$", "array<variant>")
+    return F.transform(listed, lambda x: F.struct(F.try_variant_get(x, "$.name", "string").alias("name")))
 
 
 def primary_category_of_list(decoded: Column | str) -> Column:

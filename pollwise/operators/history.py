@@ -79,3 +79,16 @@ def merge_snapshots(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     )
     calls = F.when(F.col("best") == 0, F.col("stored_calls")).otherwise(F.col("replayed_calls"))
     return merged.select("id", "inserted_at_utc", calls.alias("calls"), "source")
+
+
+def category_switches(rows: DataFrame) -> DataFrame:
+    """Instants at which an issue's category differs from its previous one: id, at, previous_category, category.
+
+    ``rows`` need id, the parsed instant ts and category; no category (null) is
+    a value of its own. Of several at one instant the first name counts.
+    """
+    polls = rows.where("ts is not null").groupBy("id", "ts").agg(F.min("category").alias("category"))
+    order = Window.partitionBy("id").orderBy("ts")
+    before = polls.withColumn("previous", F.lag(F.struct("category")).over(order))
+    changed = before.where(F.col("previous").isNotNull() & ~F.col("category").eqNullSafe(F.col("previous.category")))
+    return changed.select("id", F.col("ts").alias("at"), F.col("previous.category").alias("previous_category"), "category")

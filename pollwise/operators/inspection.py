@@ -6,6 +6,7 @@ n best rows, so no task or the driver ever holds more than n rows per task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +16,16 @@ from pollwise.functions.timestamps import parse_stamp
 def random_sample(df: DataFrame, n: int = 50, seed: int = 0) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
-    Every row, repeats included, gets an independent uniform key from a
-    seeded generator and the n smallest keys win; the same seed and input
-    files give the same rows. ``sample()`` is not used because its size is
-    only approximate.
+    Every row, repeats included, gets a key from the seed and its place in the
+    table's files, and the n smallest keys win. The same seed and files thus
+    give the same rows, however the files are split among tasks. Rows that do
+    not come straight from files get a seeded random key instead.
     """
-    return df.withColumn("_key", F.rand(seed)).orderBy("_key").limit(n).drop("_key")
+    try:
+        keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+    except AnalysisException:
+        keyed = df.withColumn("_key", F.rand(seed))
+    return keyed.orderBy("_key").limit(n).drop("_key")
 
 
 def _by_id(df: DataFrame, n: int, id_col: str, id_order: Column, stamp: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.categories import categories_valid
 from pollwise.functions.categories import decode_categories as decode_category_list
-from pollwise.functions.timestamps import floor_hour, format_in_zone, parse_stamp
+from pollwise.functions.timestamps import floor_hour, format_in_zone, parse_stamp, utc_date
 from pollwise.functions.views import (
     CATEGORY_TITLE_PREFIX,
     OVERALL_VIEW,
@@ -242,6 +242,13 @@ def monthly_activity(spark: SparkSession, data_dir: str, as_of: str | datetime =
     return series_of(spark, data_dir, as_of, MONTH_HOURS)
 
 
+def daily_activity(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The month chart by UTC day: each category's last counter of the day and the day's change."""
+    days = monthly_activity(spark, data_dir, as_of).groupBy(utc_date("hour").alias("day"), "category")
+    last = F.max(F.struct("hour", "calls"))["calls"]
+    return days.agg(last.alias("calls"), F.sum("hourly_calls").alias("daily_calls"))
+
+
 def issue_hourly_series(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each issue's own hourly change, the growth a category's maximum hides."""
     flat = read_snapshots(spark, data_dir).select("id", "calls", "inserted_at_utc")

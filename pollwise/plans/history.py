@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise.functions.timestamps import format_stamp, parse_stamp, to_utc_datetime
+from pollwise.functions.categories import primary_category
 from pollwise.operators import history, inspection, quality
 from pollwise.operators.series import stamp_bounds, trailing_window
 from pollwise.plans.activity import DEFAULT_AS_OF, stamp_sql
@@ -157,6 +158,12 @@ def print_inspection(spark: SparkSession, path: str, n_sample: int = 50, n_edge:
     print("Row count:", inspection.row_count(df).first()[0])
 
 
+def category_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues whose first category changed between polls."""
+    rows = _parsed(spark, data_dir, "id", "categories", "inserted_at_utc")
+    return history.category_switches(rows.withColumn("category", primary_category("categories")))
+
+
 def latest_issue_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest known state of every issue."""
     return history.latest_issue_state(_parsed(spark, data_dir, "id", "name", "categories", "calls", "inserted_at_utc"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from pollwise.functions.json import json_value
+
 ACCEPTED_STATUS = 200
 
 # The issue record as the feed sends it (fields that are absent are null).
@@ -41,8 +43,12 @@ def status_gate(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_payload(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``payload``, the body parsed to VARIANT (null when not valid JSON)."""
-    return responses.withColumn("payload", F.try_parse_json(body))
+    """Add ``payload``, the body parsed to VARIANT (null when not valid JSON).
+
+    When a record repeats a key, its last value counts.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses.withColumn("payload", json_value(F.col(body)))
 
 
 def payload_records(payload: Column, text: Column) -> Column:
