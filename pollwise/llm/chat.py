@@ -74,7 +74,8 @@ def branches(messages: DataFrame) -> DataFrame:
     paths = leaves.select("conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("bigint").alias("height"))
     for power in range(len(jumps) - 1, -1, -1):
         higher = paths.join(jumps[power], ["conv_id", "message_id"])
-        paths = paths.union(higher.select("conv_id", "leaf_id", F.col("above").alias("message_id"), F.col("height") + (1 << power)))
+        higher = higher.select("conv_id", "leaf_id", F.col("above").alias("message_id"), F.col("height") + (1 << power))
+        paths = stored(paths.union(higher), "paths")  # else each turn would double the plan
     return paths
 
 
