@@ -2,8 +2,8 @@
 
 Jobs:
   refresh  --snapshots PATH --out DIR [--as-of ISO] [--zone TZ]
-  ingest   --responses PATH --store DIR [--infer-schema]
-  replay   --archive PATH --table DIR [--files]
+  ingest   --responses PATH --store DIR
+  replay   --archive PATH --table DIR --invalid DIR [--files]
   inspect  --table PATH [--sample N] [--edge N]
   convert  --snapshots PATH --table DIR --rejected DIR
 """
@@ -27,10 +27,10 @@ def main(argv: list[str] | None = None) -> None:
     ingest = jobs.add_parser("ingest", help="ingest landed responses into primary, backup, archive and audit")
     ingest.add_argument("--responses", required=True)
     ingest.add_argument("--store", required=True)
-    ingest.add_argument("--infer-schema", action="store_true")
     replay = jobs.add_parser("replay", help="rebuild snapshot rows from the raw archive")
     replay.add_argument("--archive", required=True)
     replay.add_argument("--table", required=True)
+    replay.add_argument("--invalid", required=True, help="where files whose payload is not valid JSON are listed")
     replay.add_argument("--files", action="store_true", help="the archive is a folder of data_<stamp>.json files")
     inspect = jobs.add_parser("inspect", help="print a sample, head, tail and row count of a table")
     inspect.add_argument("--table", required=True)
@@ -50,19 +50,14 @@ def main(argv: list[str] | None = None) -> None:
         print("published run", refresh_charts(spark.read.parquet(args.snapshots), args.out, as_of, args.zone))
     elif args.job == "ingest":
         from pollwise.plans.ingest import IngestTargets, ingest_responses
-        from pollwise.sources.responses import ISSUE_RECORD_SCHEMA
 
-        schema = None if args.infer_schema else ISSUE_RECORD_SCHEMA
-        report = ingest_responses(spark.read.parquet(args.responses), IngestTargets.under(args.store), schema)
-        print(report)
+        print(ingest_responses(spark.read.parquet(args.responses), IngestTargets.under(args.store)))
     elif args.job == "replay":
-        from pollwise.plans.ingest import replay_rows
-        from pollwise.sources.sinks import append_snapshots
-
+        from pollwise.plans.ingest import replay
         from pollwise.sources.archive import read_archive_files
 
         archive = read_archive_files(spark, args.archive) if args.files else spark.read.parquet(args.archive)
-        print(append_snapshots(replay_rows(archive), args.table), "rows appended")
+        print(replay(archive, args.table, args.invalid), "rows appended")
     elif args.job == "convert":
         from pollwise.plans.ingest import convert_text_history
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
-from pollwise.sources.responses import infer_record_schema
 
+def nesting_depth(record: Column) -> Column:
+    """How deep the value's own objects and lists are nested."""
+    brackets = F.regexp_extract_all(F.schema_of_variant(record), F.lit("([<>])"))
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
 
-def object_depth(schema: DataType) -> int:
-    """How many levels of nested objects a struct type has (lists are not opened)."""
-    if not isinstance(schema, StructType):
-        return 0
-    return 1 + max((object_depth(f.dataType) for f in schema.fields), default=0)
+    def follow(depth: Column, bracket: Column) -> Column:
+        now = depth["now"] + F.when(bracket == "<", 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(depth["most"], now).alias("most"))
+
+    return F.aggregate(brackets, start, follow, lambda depth: depth["most"])
 
 
 def _paths(value: Column, prefix: Column, depth: int) -> Column:
@@ -33,12 +35,12 @@ def field_paths(records: DataFrame, stamp: str = "fetched_at", record: str = "re
 
     Objects are opened level by level (a key counts as present even when its
     value is null); lists are one field and are not opened. The number of
-    levels comes from the merged shape of all records (one aggregate); all
-    paths of a record are then listed by one nested expression, so the
-    records are read and parsed once.
+    levels is that of the deepest record (one aggregate), so a field that is an
+    object in some records only is opened there; all paths of a record are then
+    listed by one nested expression.
     """
-    depth = object_depth(DataType.fromDDL(infer_record_schema(records, record, declared=None)))
-    if depth == 0:
+    depth = records.agg(F.max(nesting_depth(F.col(record)))).first()[0]
+    if not depth:
         return records.select(stamp, F.lit(None).cast("string").alias("path")).limit(0)
     return records.select(stamp, F.explode(_paths(F.col(record), F.lit(""), depth)).alias("path"))
 

@@ -13,8 +13,8 @@ The ingest of one set of responses runs in this order:
    partitioned by ``ingest_date``;
 5. append an audit count of rows per poll stamp.
 
-Every step skips polls already stored in its target, so a rerun or a retry
-over the same responses adds no rows.
+Every step adds only what its target lacks, so a rerun over the same
+responses adds no rows and a retry completes polls that were stored in part.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pollwise.functions.categories import decode_categories
 from pollwise.functions.timestamps import floor_hour, format_stamp, parse_stamp, utc_date
@@ -35,9 +36,11 @@ from pollwise.sources import responses as resp
 from pollwise.sources.sinks import (
     append_new_keys,
     append_snapshots,
+    micros_timestamps,
     mirrored_append,
     new_run_id,
     publish_run,
+    touched_dates,
     write_run,
 )
 from pollwise.sources.storage import fresh_dir
@@ -53,7 +56,7 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def records_to_rows(records: DataFrame, schema: str = resp.ISSUE_RECORD_SCHEMA, stamp: str = "fetched_at",
+def records_to_rows(records: DataFrame, schema: str | StructType = resp.ISSUE_RECORD_SCHEMA, stamp: str = "fetched_at",
                     json_fields: tuple[str, ...] = JSON_TEXT_FIELDS) -> DataFrame:
     """Record variants -> flat snapshot rows in the native layout.
 
@@ -102,29 +105,27 @@ class IngestReport:
     audited: int
 
 
-def ingest_responses(responses: DataFrame, targets: IngestTargets,
-                     schema: str | None = resp.ISSUE_RECORD_SCHEMA) -> IngestReport:
+def ingest_responses(responses: DataFrame, targets: IngestTargets, schema: str | None = None) -> IngestReport:
     """Run the whole ingest of a set of landed responses into ``targets``.
 
-    ``schema`` is the record struct type; ``None`` infers it from the
-    records (declared issue fields keep their types). New fields then become
-    new columns, which readers merge with ``mergeSchema``.
+    Fields that the feed adds become new columns, which readers merge with
+    ``mergeSchema``: text, as their type may still change. To store certain
+    fields only, name them in ``schema``, the record's struct type.
     """
-    tagged = resp.triaged(responses).persist()
+    tagged = resp.triaged(responses).withColumn("ingest_date", utc_date("fetched_at")).persist()
     try:
-        rejected = append_new_keys(resp.rejected_responses(tagged, already_triaged=True), targets.rejected,
-                                   ["fetched_at", "status_code"])
+        dates = touched_dates(tagged)
+        rejected = append_new_keys(tagged.where("reason is not null").drop("payload"), targets.rejected,
+                                   ["fetched_at", "status_code"], "ingest_date", dates)
         accepted = resp.ingestible(tagged, already_triaged=True)
-        archived = append_snapshots(arch.raw_archive_rows(accepted), targets.archive)
+        archived = append_snapshots(arch.raw_archive_rows(accepted), targets.archive, dates=dates)
         records = accepted.select("fetched_at", F.explode(
             resp.payload_records(F.col("payload"), F.col("body"))).alias("record"))
-        if schema is None:
-            schema = resp.infer_record_schema(records)
-        rows = records_to_rows(records, schema).persist()
+        rows = records_to_rows(records, schema or resp.open_record_schema(records)).persist()
         try:
-            appended = mirrored_append(rows, [targets.primary, targets.backup])
-            audit = rows.groupBy("inserted_at_utc").agg(F.count(F.lit(1)).alias("n_rows"))
-            audited = append_new_keys(audit, targets.audit, ["inserted_at_utc"])
+            appended = mirrored_append(rows, [targets.primary, targets.backup], dates=dates)
+            audit = rows.groupBy("inserted_at_utc", "ingest_date").agg(F.count(F.lit(1)).alias("n_rows"))
+            audited = append_new_keys(audit, targets.audit, ["inserted_at_utc"], "ingest_date", dates)
         finally:
             rows.unpersist()
     finally:
@@ -211,9 +212,17 @@ INVALID_ARCHIVE_PAYLOADS_SQL = "SELECT file_name FROM payload_archive WHERE NOT
 # --- jobs over the landed responses -------------------------------------------
 
 def status_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct response with its status and whether it is accepted."""
-    responses = resp.distinct_responses(read_responses(spark, data_dir).select("fetched_at", "status_code", "body"))
-    return responses.select("fetched_at", "status_code", resp.is_accepted().alias("accepted"))
+    """Each distinct response with its status and whether it is accepted; the rejected ones are also stored."""
+    responses = read_responses(spark, data_dir).select("fetched_at", "status_code", "body")
+    return gate_responses(responses, fresh_dir(spark, "rejected") + "/responses")
+
+
+def gate_responses(responses: DataFrame, rejected_path: str) -> DataFrame:
+    """Write the responses whose status is not 200 to ``rejected_path``, a new folder, and return all with the decision."""
+    accepted, rejected = resp.status_gate(responses)
+    with micros_timestamps(responses.sparkSession):
+        rejected.drop("accepted").write.parquet(rejected_path)
+    return accepted.union(rejected).select("fetched_at", "status_code", "accepted")
 
 
 def rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,23 +330,20 @@ def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[in
     ``read_latest(spark, rejected, "rows")``). Returns (rows converted, rows
     rejected); rerunning skips polls already converted.
     """
-    parsed = flat.withColumn("_ts", parse_stamp("inserted_at_utc")).persist()
-    try:
-        bad = parsed.where(F.col("_ts").isNull()).drop("_ts")
-        good = parsed.where(F.col("_ts").isNotNull()).select(
-            *[decode_categories("categories").alias("categories") if c == "categories"
-              else F.col("_ts").alias("inserted_at_utc") if c == "inserted_at_utc" else F.col(f"`{c}`")
-              for c in flat.columns],
-            utc_date("_ts").alias("ingest_date"),
-        )
-        n_bad = bad.count()
-        if n_bad:
-            run_id = new_run_id()
-            write_run(bad, rejected, run_id, "rows")
-            publish_run(flat.sparkSession, rejected, run_id)
-        return append_snapshots(good, table), n_bad
-    finally:
-        parsed.unpersist()
+    parsed = flat.withColumn("_ts", parse_stamp("inserted_at_utc"))
+    bad = parsed.where(F.col("_ts").isNull()).drop("_ts")
+    good = parsed.where(F.col("_ts").isNotNull()).select(
+        *[decode_categories("categories").alias("categories") if c == "categories"
+          else F.col("_ts").alias("inserted_at_utc") if c == "inserted_at_utc" else F.col(f"`{c}`")
+          for c in flat.columns],
+        utc_date("_ts").alias("ingest_date"),
+    )
+    n_bad = bad.count()
+    if n_bad:
+        run_id = new_run_id()
+        write_run(bad, rejected, run_id, "rows")
+        publish_run(flat.sparkSession, rejected, run_id)
+    return append_snapshots(good, table), n_bad
 
 
 def native_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,11 +373,21 @@ REPLAY_COLUMNS = ("id", "name", "categories", "calls", "meta_source_region", "me
                   "inserted_at_utc", "ingest_date")
 
 
+def replay(archive: DataFrame, table: str, invalid: str) -> int:
+    """Add the polls of archived payloads that ``table`` lacks, and list files that aren't valid JSON in ``invalid``.
+
+    Returns the number of rows added.
+    """
+    if "file_name" in archive.columns:
+        append_new_keys(arch.invalid_payloads(archive), invalid, ["file_name"])
+    return append_snapshots(replay_rows(archive), table)
+
+
 def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive into a fresh snapshot table by ingest_date; returns it read back."""
-    table = fresh_dir(spark, "replay") + "/snapshots"
-    append_snapshots(replay_rows(read_archive(spark, data_dir)), table)
-    return spark.read.parquet(table).select(*REPLAY_COLUMNS)
+    root = fresh_dir(spark, "replay")
+    replay(read_archive(spark, data_dir), f"{root}/snapshots", f"{root}/invalid")
+    return spark.read.parquet(f"{root}/snapshots").select(*REPLAY_COLUMNS)
 
 
 def invalid_archive_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

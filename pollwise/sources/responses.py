@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from pollwise.functions.json import json_value
 
@@ -91,7 +91,7 @@ def response_records(responses: DataFrame, stamp: str = "fetched_at", body: str
     return good.select(F.col(stamp), F.explode(payload_records(F.col("payload"), F.col(body))).alias("record"))
 
 
-def typed_record(record: Column | str = "record", schema: str = ISSUE_RECORD_SCHEMA) -> Column:
+def typed_record(record: Column | str = "record", schema: str | StructType = ISSUE_RECORD_SCHEMA) -> Column:
     """The record as a typed struct; missing fields are null, unknown fields are left out.
 
     Each top-level field is extracted on its own, so one field of an
@@ -100,11 +100,45 @@ def typed_record(record: Column | str = "record", schema: str = ISSUE_RECORD_SCH
     record = F.col(record) if isinstance(record, str) else record
     struct_type = _struct_type(schema)
     return F.struct(*[
-        F.try_variant_get(record, f"$['{f.name}']", f.dataType.simpleString()).alias(f.name)
+        F.try_variant_get(record, f"$['{f.name}']", _ddl(f.dataType)).alias(f.name)
         for f in struct_type.fields
     ])
 
 
+def _ddl(data_type: DataType) -> str:
+    """The type as DDL, with field names quoted."""
+    if isinstance(data_type, StructType):
+        quoted = (f"`{f.name.replace('`', '``')}`:{_ddl(f.dataType)}" for f in data_type.fields)
+        return f"struct<{','.join(quoted)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{_ddl(data_type.elementType)}>"
+    return data_type.simpleString()
+
+
+def open_record_schema(records: DataFrame, record: str = "record", declared: str = ISSUE_RECORD_SCHEMA) -> StructType:
+    """``declared`` with every further field of the records added, at any depth of nested objects.
+
+    Added fields are text, and lists are JSON text: batches are stored one after
+    the other, and a type taken from one of them might not suit the next.
+    """
+    text = records.agg(F.schema_of_variant_agg(record)).first()[0]
+    seen = _struct_type(_variant_schema_to_ddl(text)) if text and text.startswith("OBJECT<") else StructType()
+    return _with_added_fields(_struct_type(declared), seen)
+
+
+def _with_added_fields(declared: StructType, seen: StructType) -> StructType:
+    known, found = set(declared.fieldNames()), {f.name: f.dataType for f in seen.fields}
+    fields = []
+    for f in declared.fields:
+        both = isinstance(f.dataType, StructType) and isinstance(found.get(f.name), StructType)
+        fields.append(StructField(f.name, _with_added_fields(f.dataType, found[f.name]) if both else f.dataType))
+    for name, data_type in found.items():
+        if name not in known:
+            opened = isinstance(data_type, StructType) and data_type.fields
+            fields.append(StructField(name, _with_added_fields(StructType(), data_type) if opened else StringType()))
+    return StructType(fields)
+
+
 def infer_record_schema(records: DataFrame, record: str = "record", declared: str | None = ISSUE_RECORD_SCHEMA) -> str:
     """The struct type of all records, as DDL, with ``declared`` fields' types laid over it.
 
@@ -133,8 +167,8 @@ def _variant_schema_to_ddl(text: str) -> str:
     return re.sub(r"\bVOID\b", "STRING", ddl)
 
 
-def _struct_type(schema: str) -> StructType:
-    parsed = DataType.fromDDL(schema)
+def _struct_type(schema: str | StructType) -> StructType:
+    parsed = DataType.fromDDL(schema) if isinstance(schema, str) else schema
     if not isinstance(parsed, StructType):
         raise ValueError(f"record schema must be a struct, got {schema}")
     return parsed

@@ -1,25 +1,26 @@
 """Writers for snapshot tables, the raw archive, audits and view outputs.
 
-Appends are keyed by the poll stamp: rows of a poll whose stamp is already
-stored in the target are skipped, so rerunning an ingest over the same
-responses, or retrying a batch that stopped between two targets, adds no
-rows and completes the target that was missed. The check reads only the
-stamp column of the date partitions the batch touches.
+Appends are keyed by the poll stamp. A poll that a target holds whole is
+skipped, and one that it holds in part, because a write stopped half-way, gets
+the rows it lacks. So rerunning an ingest over the same responses adds nothing,
+and retrying it completes whatever was missed. The check counts rows per stamp
+and reads only that column, of the date partitions the batch touches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-
-import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PARTITION_COLUMN = "ingest_date"
+PUBLISHED = "run_id string, published_at timestamp"
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
@@ -41,10 +42,15 @@ def micros_timestamps(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_TIMESTAMP_TYPE, previous)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing was written there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing was written there yet.
+
+    With a ``schema`` no file is opened to learn the columns; those that a file
+    lacks are null. Without one, the columns of all files are merged.
+    """
+    reader = spark.read.option("mergeSchema", "true") if schema is None else spark.read.schema(schema)
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path)
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -52,106 +58,100 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_rows(batch: DataFrame, path: str, partition: str = PARTITION_COLUMN) -> None:
-    """Plain append to a table partitioned by ``partition``, created when absent; existing rows stay."""
-    with micros_timestamps(batch.sparkSession):
-        batch.write.mode("append").partitionBy(partition).parquet(path)
-
-
-# Stamps known to a target are broadcast up to this many; beyond it the anti-join is salted.
-BROADCAST_STAMP_LIMIT = 200_000
-STAMP_SALTS = 64
+    """Plain append to a table partitioned by ``partition``, created when absent; existing rows stay.
 
-
-def without_known_stamps(batch: DataFrame, known: DataFrame, stamp: str) -> DataFrame:
-    """Rows of ``batch`` whose ``stamp`` is not among ``known`` (distinct stamps).
-
-    Every row of a poll shares one stamp, so a plain shuffle join on the
-    stamp would send a whole poll to one task. The known stamps (one row per
-    stored poll) are counted first and broadcast when within
-    ``BROADCAST_STAMP_LIMIT``; past it, each stamp's rows are spread over
-    ``STAMP_SALTS`` salted keys, with the known stamps repeated once per salt.
+    Rows are first dealt by partition into files of about the session's
+    advisory size, so that neither many small files nor one huge task results.
     """
-    n_known = known.count()
-    if n_known == 0:
-        return batch
-    if n_known <= BROADCAST_STAMP_LIMIT:
-        return batch.join(F.broadcast(known), on=stamp, how="left_anti")
-    salted = batch.withColumn("_salt", (F.rand() * STAMP_SALTS).cast("int"))
-    spread = known.select(stamp, F.explode(F.sequence(F.lit(0), F.lit(STAMP_SALTS - 1))).alias("_salt"))
-    return salted.join(spread, on=[stamp, "_salt"], how="left_anti").drop("_salt")
+    with micros_timestamps(batch.sparkSession):
+        batch.hint("rebalance", F.col(partition)).write.mode("append").partitionBy(partition).parquet(path)
 
 
-def new_polls(batch: DataFrame, path: str, stamp: str = "inserted_at_utc",
-              partition: str = PARTITION_COLUMN) -> DataFrame:
-    """Rows of ``batch`` whose poll stamp is not yet stored at ``path``.
+def touched_dates(batch: DataFrame, partition: str = PARTITION_COLUMN) -> list[date | None]:
+    """The date partitions that ``batch`` has rows for."""
+    return [row[0] for row in batch.select(partition).distinct().collect()]
 
-    Only the stamp column of the date partitions the batch touches is read.
-    """
-    stored = read_if_exists(batch.sparkSession, path)
-    if stored is None:
-        return batch
-    dates = [r[0] for r in batch.select(partition).distinct().collect()]
-    known = stored.where(F.col(partition).isin(dates)).select(stamp).distinct()
-    return without_known_stamps(batch, known, stamp)
+
+def _within(partition: str, dates: list[date | None]) -> Column:
+    inside = F.col(partition).isin([d for d in dates if d is not None])
+    return inside | F.col(partition).isNull() if None in dates else inside
 
 
 def append_snapshots(batch: DataFrame, path: str, stamp: str = "inserted_at_utc",
-                     partition: str = PARTITION_COLUMN) -> int:
-    """Append a batch to a table partitioned by ``partition``, creating it when absent.
+                     partition: str = PARTITION_COLUMN, dates: list[date | None] | None = None) -> int:
+    """Append the rows of ``batch`` that the table at ``path`` lacks, creating it when absent.
 
-    Nothing is deduplicated within the batch; polls already stored are
-    skipped. Returns the number of rows appended.
+    Nothing is deduplicated within the batch. A poll (all rows of one
+    ``stamp``) with as many rows in the table as in the batch is skipped; of one
+    with fewer, the rows not yet stored are added, repeats counted. ``dates``
+    are the batch's date partitions, if known. Returns how many rows were lacking.
     """
-    fresh = new_polls(batch, path, stamp, partition).persist()
-    try:
-        n = fresh.count()
+    stored = read_if_exists(batch.sparkSession, path, batch.schema)
+    if stored is None:
+        n = batch.count()
         if n:
-            with micros_timestamps(fresh.sparkSession):
-                fresh.write.mode("append").partitionBy(partition).parquet(path)
+            append_rows(batch, path, partition)
         return n
-    finally:
-        fresh.unpersist()
+    stored = stored.where(_within(partition, touched_dates(batch, partition) if dates is None else dates))
+    wanted = batch.groupBy(F.col(stamp).alias("_poll")).agg(F.count("*").alias("_rows"))
+    known = stored.groupBy(F.col(stamp).alias("_known")).agg(F.count("*").alias("_stored"))
+    lacking = (
+        wanted.join(known, F.col("_poll").eqNullSafe(F.col("_known")), "left")
+        .select("_poll", "_rows", F.coalesce("_stored", F.lit(0)).alias("_stored"))
+        .where("_rows > _stored")
+    )
+    n, in_part = lacking.agg(F.sum(F.col("_rows") - F.col("_stored")), F.count_if(F.col("_stored") > 0)).first()
+    if not n:
+        return 0
+
+    def of_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
+        return rows.join(polls, F.col(stamp).eqNullSafe(F.col("_poll")), "left_semi")
+
+    fresh = of_polls(batch, lacking.where("_stored = 0"))
+    if in_part:
+        partly = lacking.where("_stored > 0")
+        fresh = fresh.union(of_polls(batch, partly).exceptAll(of_polls(stored.select(batch.columns), partly)))
+    append_rows(fresh, path, partition)
+    return n
 
 
 def mirrored_append(batch: DataFrame, paths: Sequence[str], stamp: str = "inserted_at_utc",
-                    partition: str = PARTITION_COLUMN) -> list[int]:
+                    partition: str = PARTITION_COLUMN, dates: list[date | None] | None = None) -> list[int]:
     """Append the same batch to a primary and then each backup table.
 
-    The batch is persisted once so every target receives identical rows;
-    each target is checked on its own, so a retry fills in whichever target
-    a failed run did not reach.
+    Each target is checked on its own, so a retry fills in whatever a failed
+    run did not reach. Persist a batch that is costly to compute.
     """
-    owned = not batch.is_cached
-    if owned:
-        batch = batch.persist()
-    try:
-        return [append_snapshots(batch, p, stamp, partition) for p in paths]
-    finally:
-        if owned:
-            batch.unpersist()
+    if dates is None:
+        dates = touched_dates(batch, partition)
+    return [append_snapshots(batch, path, stamp, partition, dates) for path in paths]
 
 
-def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition: str | None = None) -> int:
-    """Append rows whose key is not yet stored at ``path`` (audit and reject tables); nulls match nulls."""
-    stored = read_if_exists(batch.sparkSession, path)
-    if stored is None:
-        fresh = batch
-    else:
+def append_new_keys(batch: DataFrame, path: str, keys: Sequence[str], partition: str | None = None,
+                    dates: list[date | None] | None = None) -> int:
+    """Append rows whose key is not yet stored at ``path`` (audit and reject tables); nulls match nulls.
+
+    With a ``partition``, only the stored rows of the batch's dates are compared.
+    """
+    stored = read_if_exists(batch.sparkSession, path, batch.schema)
+    fresh = batch
+    if stored is not None:
+        if partition:
+            stored = stored.where(_within(partition, touched_dates(batch, partition) if dates is None else dates))
         # Null-safe key equality: a response with no status is still the same response.
         known = stored.select(*[F.col(k).alias(f"_known_{k}") for k in keys]).distinct()
-        match = [F.col(k).eqNullSafe(F.col(f"_known_{k}")) for k in keys]
-        condition = match[0]
-        for m in match[1:]:
-            condition = condition & m
+        condition = F.lit(True)
+        for k in keys:
+            condition = condition & F.col(k).eqNullSafe(F.col(f"_known_{k}"))
         fresh = batch.join(known, on=condition, how="left_anti")
     fresh = fresh.persist()
     try:
         n = fresh.count()
-        if n:
-            writer = fresh.write.mode("append")
-            writer = writer.partitionBy(partition) if partition else writer
+        if n and partition:
+            append_rows(fresh, path, partition)
+        elif n:
             with micros_timestamps(fresh.sparkSession):
-                writer.parquet(path)
+                fresh.write.mode("append").parquet(path)
         return n
     finally:
         fresh.unpersist()
@@ -171,15 +171,34 @@ def run_path(root: str, run_id: str) -> str:
 
 def publish_run(spark: SparkSession, root: str, run_id: str) -> None:
     """Mark a fully written run as the newest published one (append-only log)."""
-    log = spark.createDataFrame([(run_id, datetime.now(timezone.utc))], "run_id string, published_at timestamp")
+    log = spark.createDataFrame([(run_id, datetime.now(timezone.utc))], PUBLISHED)
     with micros_timestamps(spark):
         log.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
 
 
+def published_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """The log of publications under ``root``: run_id, published_at (None before the first)."""
+    return read_if_exists(spark, f"{root.rstrip('/')}/published", StructType.fromDDL(PUBLISHED))
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
-    """The newest published run id under ``root`` (None before the first publication)."""
-    log = read_if_exists(spark, f"{root.rstrip('/')}/published")
-    return None if log is None else log.agg(F.max("run_id")).first()[0]
+    """The run published last under ``root``, whatever its id (None before the first publication)."""
+    log = published_runs(spark, root)
+    return None if log is None else log.agg(F.max(F.struct("published_at", "run_id"))).first()[0]["run_id"]
+
+
+def superseded_runs(spark: SparkSession, root: str, before: datetime) -> list[str]:
+    """Folders of runs that were published before ``before`` and that readers no longer see.
+
+    Nothing is deleted here. Remove these folders with your storage's own tools
+    once no query that started earlier can still be reading them.
+    """
+    log = published_runs(spark, root)
+    if log is None:
+        return []
+    last = log.groupBy("run_id").agg(F.max("published_at").alias("published_at"))
+    old = last.where((F.col("published_at") < F.lit(before)) & (F.col("run_id") != latest_run(spark, root)))
+    return [run_path(root, row.run_id) for row in old.orderBy("published_at", "run_id").collect()]
 
 
 def write_run(df: DataFrame, root: str, run_id: str, name: str, partition: str | None = None) -> str:

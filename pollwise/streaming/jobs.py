@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pollwise.functions.timestamps import instant_literal, to_utc_datetime, utc_date
 from pollwise.operators.series import (
@@ -20,11 +21,11 @@ from pollwise.operators.series import (
     with_category,
 )
 from pollwise.plans.activity import all_views
-from pollwise.plans.ingest import IngestTargets, ingest_responses, records_to_rows, replay_rows
+from pollwise.plans.ingest import IngestTargets, ingest_responses, records_to_rows, replay
 from pollwise.plans.views import write_views
 from pollwise.sources import responses as resp
-from pollwise.sources.archive import ARCHIVE_FILE_GLOB, archive_rows_of_files, invalid_payloads
-from pollwise.sources.sinks import append_new_keys, append_snapshots, micros_timestamps, new_run_id, read_if_exists
+from pollwise.sources.archive import ARCHIVE_FILE_GLOB, archive_rows_of_files
+from pollwise.sources.sinks import append_snapshots, micros_timestamps, new_run_id, read_if_exists
 
 RESPONSE_SCHEMA = "fetched_at timestamp, status_code int, body string"
 ARCHIVE_SCHEMA = "file_name string, payload string"
@@ -69,8 +70,8 @@ def start_ingest(spark: SparkSession, landing: str, targets: IngestTargets, chec
     """Ingest responses as they land, with the same stored rows as the batch ingest.
 
     Every micro-batch runs the batch ingest (reject report, archive, primary,
-    backup, audit). Each writer skips polls already stored, so a batch that
-    is retried after a partial write only completes what is missing, and a
+    backup, audit). Each writer adds only what its target lacks, so a batch
+    that is retried after a partial write completes what is missing, and a
     response landed twice, even in different batches, is stored once.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -172,13 +173,17 @@ def series_from_maxima(maxima: DataFrame, partial_rows: DataFrame, as_of: str |
 
 def latest_stamp(spark: SparkSession, rows_path: str) -> datetime | None:
     """The latest fetch instant stored so far (one aggregate row)."""
-    stored = read_if_exists(spark, rows_path)
-    return None if stored is None else stored.agg(F.max("ts")).first()[0]
+    stored = read_if_exists(spark, rows_path, StructType.fromDDL("ts timestamp, ingest_date date"))
+    if stored is None:
+        return None
+    # Spark answers the first question from the folder names alone.
+    newest = stored.agg(F.max("ingest_date")).first()[0]
+    return stored.where(F.col("ingest_date") == F.lit(newest)).agg(F.max("ts")).first()[0]
 
 
 def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint: str,
                        as_of: str | datetime | Callable[[DataFrame], datetime] | None = None,
-                       lateness: str | None = None, once: bool = True, interval: str | None = None,
+                       once: bool = True, interval: str | None = None,
                        max_files: int | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep published views current as responses land.
 
@@ -216,10 +221,7 @@ def start_view_refresh(spark: SparkSession, landing: str, root: str, checkpoint:
         # A retried batch publishes a newer run with the same batch prefix.
         write_views(all_views(series_from_maxima(maxima, partial, at)), views_path, new_run_id(prefix=batch_id))
 
-    stream = read_landed(spark, landing, RESPONSE_SCHEMA, max_files)
-    if lateness:
-        stream = stream.withWatermark("fetched_at", lateness)
-    writer = stream.writeStream.foreachBatch(each_batch)
+    writer = read_landed(spark, landing, RESPONSE_SCHEMA, max_files).writeStream.foreachBatch(each_batch)
     return _start(spark, _trigger(writer.option("checkpointLocation", checkpoint), once, interval), state_partitions)
 
 
@@ -242,8 +244,7 @@ def start_archive_replay(spark: SparkSession, landing: str, table: str, invalid_
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            append_new_keys(invalid_payloads(batch), invalid_table, ["file_name"])
-            append_snapshots(replay_rows(batch), table)
+            replay(batch, table, invalid_table)
         finally:
             batch.unpersist()
 

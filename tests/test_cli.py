@@ -21,7 +21,7 @@ def test_refresh_convert_replay_and_inspect(spark, small_dir, capsys):
     assert spark.read.parquet(f"{root}/native").count() > 0
 
     main(["ingest", "--responses", os.path.join(small_dir, "poll_responses.parquet"), "--store", f"{root}/store"])
-    main(["replay", "--archive", f"{root}/store/archive", "--table", f"{root}/replayed"])
+    main(["replay", "--archive", f"{root}/store/archive", "--table", f"{root}/replayed", "--invalid", f"{root}/invalid"])
     assert spark.read.parquet(f"{root}/replayed").count() == spark.read.parquet(f"{root}/store/primary").count()
 
     main(["inspect", "--table", flat, "--sample", "2", "--edge", "2"])

@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from pollwise.operators.drift import drift_report
 from pollwise.plans import ingest as I
 from pollwise.sources import responses as R
 from pollwise.sources.storage import fresh_dir
@@ -116,22 +117,56 @@ def test_converted_history_gives_the_same_series(spark, odd_dir):
         assert native_series == text_series
 
 
-def test_anti_join_on_stamps_broadcast_and_salted(spark, monkeypatch):
-    from pollwise.sources import sinks
-
-    stamps = [T0 + dt.timedelta(hours=h) for h in range(6)]
-    # One hot poll (stamp 0) holds most of the rows.
-    batch = spark.createDataFrame([(stamps[0], i) for i in range(300)] + [(s, 1) for s in stamps[1:]],
-                                  "inserted_at_utc timestamp, n int")
-    known = spark.createDataFrame([(stamps[0],), (stamps[3],)], "inserted_at_utc timestamp")
-    want = sorted((r.inserted_at_utc, r.n) for r in batch.collect() if r.inserted_at_utc not in (stamps[0], stamps[3]))
-    broadcast = sinks.without_known_stamps(batch, known, "inserted_at_utc")
-    assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert sorted((r.inserted_at_utc, r.n) for r in broadcast.collect()) == want
-    monkeypatch.setattr(sinks, "BROADCAST_STAMP_LIMIT", 1)
-    salted = sinks.without_known_stamps(batch, known, "inserted_at_utc")
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-    assert sorted((r.inserted_at_utc, r.n) for r in salted.collect()) == want
+def test_retry_completes_polls_that_were_stored_in_part(spark):
+    # Made-up polls: one whole, one cut short in the primary, one with a repeated record, one missing.
+    record = lambda i: {"id": i, "stats": {"calls": i}, "flag": i}
+    df = responses(spark, [(T0 + dt.timedelta(hours=h), 200, json.dumps([record(i) for i in ids]))
+                           for h, ids in enumerate(([1, 2], list(range(10)), [3, 3, 4], [5]))])
+    whole = I.IngestTargets.under(fresh_dir(spark, "whole"))
+    I.ingest_responses(df, whole)
+    want = spark.read.parquet(whole.primary)
+    targets = I.IngestTargets.under(fresh_dir(spark, "half-written"))
+    half = want.where("hour(inserted_at_utc) = hour(timestamp'2025-03-26 20:00:00') or (id < 4 and hour(inserted_at_utc) = 21)")
+    half = half.union(want.where("id = 3 and hour(inserted_at_utc) = 22").limit(1))
+    half.write.partitionBy("ingest_date").parquet(targets.primary)
+    report = I.ingest_responses(df, targets)
+    assert report.appended == [16 - half.count(), 16]
+    for path in (targets.primary, targets.backup):
+        got = spark.read.parquet(path).select(want.columns)
+        assert got.count() == 16 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert I.ingest_responses(df, targets) == I.IngestReport(0, 0, [0, 0], 0)
+
+
+def test_new_fields_are_kept_as_text_whatever_their_type(spark):
+    # Made-up records: fields that no schema names, one of them changing its type between batches.
+    bodies = ['[{"id": 1}]', '[{"id": 1, "new-field": 5, "meta": {"owner": "x"}}]', '[{"id": 1, "new-field": {"a": [1]}}, {"id": 2, "new-field": "t"}]']
+    targets = I.IngestTargets.under(fresh_dir(spark, "new-fields"))
+    for hour, body in enumerate(bodies):
+        I.ingest_responses(responses(spark, [(T0 + dt.timedelta(hours=hour), 200, body)]), targets)
+    table = spark.read.option("mergeSchema", "true").parquet(targets.primary).orderBy("inserted_at_utc", "id")
+    assert [(r["new-field"], r.meta_owner) for r in table.collect()] == [(None, None), ("5", "x"), ('{"a":[1]}', None), ("t", None)]
+
+
+def test_drift_report_opens_objects_that_other_records_hold_as_text(spark):
+    df = responses(spark, [(T0, 200, '[{"id": 1, "meta": {"a": {"b": 1}}}, {"id": 2, "meta": "text"}, 7]')])
+    report = drift_report(R.response_records(df))
+    assert {r.field: r.n_records for r in report.collect()} == {"id": 2, "meta": 2, "meta.a": 1, "meta.a.b": 1}
+
+
+def test_gate_stores_the_rejected_responses(spark):
+    df = responses(spark, [(T0, 200, "[]"), (T1, 500, "busy"), (T1, None, None)])
+    path = fresh_dir(spark, "gate") + "/rejected"
+    assert I.gate_responses(df, path).where("accepted").count() == 1
+    assert {(r.status_code, r.body) for r in spark.read.parquet(path).collect()} == {(500, "busy"), (None, None)}
+
+
+def test_replay_lists_invalid_files(spark):
+    # Made-up archive files, one of them cut off.
+    rows = [("data_2025-03-26T20:00:01+00:00.json", '[{"id": 1}]'), ("data_2025-03-26T21:00:01+00:00.json", '[{"id"')]
+    root = fresh_dir(spark, "replay-invalid")
+    archive = spark.createDataFrame(rows, "file_name string, payload string")
+    assert [I.replay(archive, f"{root}/rows", f"{root}/invalid") for _ in range(2)] == [1, 0]
+    assert [r.file_name for r in spark.read.parquet(f"{root}/invalid").collect()] == [rows[1][0]]
 
 
 def test_rerun_reports_a_response_without_status_once(spark):

@@ -83,3 +83,17 @@ def test_refresh_writes_manifest_and_time(spark, small_dir):
     from pollwise.sources.sinks import run_path
 
     assert spark.read.parquet(run_path(root, first) + "/views").count() == views.count()
+
+
+def test_the_run_published_last_is_read_whatever_its_id(spark):
+    from datetime import datetime, timezone
+
+    from pollwise.sources.sinks import latest_run, new_run_id, publish_run, run_path, superseded_runs
+
+    root = fresh_dir(spark, "order-test")
+    # A stream's batch 57, a batch refresh into the same root, and batch 0 of a stream with a new checkpoint.
+    runs = [new_run_id(prefix=57), new_run_id(), new_run_id(prefix=0)]
+    for run in runs:
+        publish_run(spark, root, run)
+        assert latest_run(spark, root) == run
+    assert superseded_runs(spark, root, datetime.now(timezone.utc)) == [run_path(root, run) for run in runs[:2]]
