@@ -5,7 +5,8 @@ order of a Hilbert curve, several times with other directions and shifts. Near
 vectors tend to lie close together on some of the curves. All curves are sorted
 as one table in range partitions and cut into blocks of ``BLOCK`` rows; each
 query looks at its own block and both next to it, and what it finds on all
-curves is merged and ranked by the exact inner product.
+curves is merged and ranked by the exact inner product. The more blocks a table
+has, the more curves it gets, as each then shows a query a smaller share.
 
 Equal vectors are treated as one until the end, so thousands of copies cost no
 more than one. Keys use a vector's direction, not its length.
@@ -13,7 +14,8 @@ more than one. Keys use a vector's direction, not its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,10 +26,15 @@ from pollwise.llm.numbering import numbered
 from pollwise.llm.tables import read, stored
 
 NEIGHBOURS = 20
-#: Curves, directions of each, bits per direction, and rows per block. More of any but the bits raises recall and cost.
+#: Curves at least, directions of each, bits per direction, and rows per block. More of any but the bits raises recall and cost.
 CURVES, DIRECTIONS, BITS, BLOCK = 12, 8, 7, 4096
 
 
+def curves_for(rows: int) -> int:
+    """Curves that find over nine tenths of the neighbours among ``rows`` different vectors, even where these form no clusters."""
+    return max(CURVES, math.ceil(1.3 * (rows / BLOCK) ** (2 / 3)))
+
+
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Place of each cell (row of whole numbers below 2 ** ``bits``) on the Hilbert curve through all cells."""
     axes = cells.T.astype(np.int64)
@@ -64,12 +71,17 @@ def curve_keys(vectors: np.ndarray, curve: int, seed: int = 5) -> np.ndarray:
     return hilbert_keys(np.clip((spread + 1) / 2.5 * (1 << BITS), 0, (1 << BITS) - 1).astype(np.int64), BITS)
 
 
-def _on_curves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        if len(rows):
-            vectors = np.stack(rows["vector"]).astype(np.float64)
-            for curve in range(CURVES):
-                yield rows.assign(curve=curve, key=curve_keys(vectors, curve))
+def _on_curves(curves: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Each row once per curve, with its key there."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                vectors = np.stack(rows["vector"]).astype(np.float64)
+                for curve in range(curves):
+                    yield rows.assign(curve=curve, key=curve_keys(vectors, curve))
+
+    return place
 
 
 def _best_in_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -114,7 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     distinct = stored(one.join(members, "vector"), "vectors")
 
     schema = f"id bigint, asked boolean, vector {distinct.schema['vector'].dataType.simpleString()}"
-    curves = distinct.select("id", "asked", "vector").mapInPandas(_on_curves, f"{schema}, curve int, key bigint")
+    curves = distinct.select("id", "asked", "vector").mapInPandas(_on_curves(curves_for(distinct.count())), f"{schema}, curve int, key bigint")
     placed = numbered(curves, "curve", "key", "id").withColumn("block", F.floor(F.col("number") / BLOCK))
     visitors = placed.where("asked").withColumn("block", F.explode(F.sequence(F.col("block") - 1, F.col("block") + 1)))
     visits = visitors.select("block", "id", "vector", F.lit(True).alias("visits"))

@@ -42,6 +42,17 @@ def test_neighbours_of_odd_vectors(spark):
     assert {r.query_id for r in found} == {0, 20}
 
 
+def test_recall_holds_as_the_table_outgrows_its_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    vectors = np.random.default_rng(4).normal(size=(8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(rows, rows.where("vec_id % 80 = 0").select("vec_id")).collect()}
+    scores = vectors[::80] @ vectors.T
+    true = {(80 * i, int(n)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, 1:21]) for n in row}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_best_branch_of_a_reply_tree(spark):
     rows = [  # a made-up conversation: two answers, the second of which goes on
         (1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "worse", 0.1), (1, 3, 1, "assistant", "a<|im_end|>b", 0.9),
