@@ -69,7 +69,10 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def shingle_hashes(data: np.ndarray, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes (uint64) of the bytes of one text, and each shingle's length in bytes."""
+    """Sorted distinct shingle hashes (uint64) of the bytes of one text, and the length of each one's words in bytes.
+
+    Blanks between the words don't count, so a shingle has one length in all texts.
+    """
     starts, ends, hashes = word_hashes(data)
     if not len(hashes):
         return hashes, starts
@@ -79,4 +82,5 @@ def shingle_hashes(data: np.ndarray, words: int = SHINGLE_WORDS) -> tuple[np.nda
     for i in range(width):
         out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[i : count + i]
     found, first = np.unique(_mix(out), return_index=True)
-    return found, ends[first + width - 1] - starts[first]
+    before = np.concatenate(([0], np.cumsum(ends - starts)))
+    return found, before[first + width] - before[first]

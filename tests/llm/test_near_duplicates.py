@@ -47,6 +47,14 @@ def test_odd_rows_and_groups_dealt_out_in_blocks(spark, docs, monkeypatch, block
     assert found(rows) == by_pairs([tuple(r) for r in rows.collect()])
 
 
+def test_copies_with_other_blanks_are_linked(spark):
+    words = [letter * (2 + n // 3) for n, letter in enumerate("abcdefghijklm")]
+    plain, indented = " ".join(words), " ".join(words[:5]) + "\n\n" + " " * 40 + " ".join(words[5:])
+    rows = [(1, plain + " nn"), (2, indented + " oo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(docs) == by_pairs(rows) == {1: (10, 1), 2: (10, 1)}
+
+
 def test_one_of_each_group_stays(spark, docs):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
