@@ -1,8 +1,10 @@
 """Removal of boilerplate lines: lines that many pages of one site share.
 
 A line's share is the number of the site's pages that hold it, divided by the
-site's pages. Lines above the limit go, from that site's pages only. Lines are
-compared without the blanks around them, by a 64-bit hash; blank lines stay.
+site's pages. Pages with the same lines count once, so copies of a page don't
+make its text boilerplate. Lines above the limit go, from that site's pages
+only. Lines are compared without the blanks around them, by a 64-bit hash; blank
+lines stay.
 
 A page has few lines, so the lines of one site that can exceed the limit are
 few as well: at most its mean number of lines per page divided by the limit.
@@ -32,11 +34,12 @@ def boilerplate_lines(
     docs: DataFrame, host: str = "source", ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
 ) -> DataFrame:
     """Per site the hashes of its boilerplate lines: host, lines. Pages without a host have none."""
-    pages = docs.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), "text")
-    totals = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
     keys = F.array_distinct(F.transform(F.split("text", "\n"), _line_key))
+    pages = docs.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), keys.alias("keys")).distinct()
+    pages = stored(pages, "pages")
+    totals = pages.groupBy("host").agg(F.count("*").alias("n_pages"))
     counts = (
-        pages.select("host", F.explode(keys).alias("line"))
+        pages.select("host", F.explode("keys").alias("line"))
         .where("line != 0")
         .groupBy("host", "line")
         .agg(F.count("*").alias("n_with"))
