@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 #: Labelled passages per language the network is trained on at most, and their characters.
 SAMPLE_PER_LANGUAGE = 1000
 SAMPLE_CHARS = 240
+#: Labelled passages kept from training that a limit for unknown languages needs at least.
+LEAST_UNSEEN = 100
 #: Units of each direction, bytes per window, windows handled together.
 UNITS = 8
 WINDOW = 128
@@ -237,10 +239,37 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def passages_without_language(count: int = SAMPLE_PER_LANGUAGE) -> list[tuple[bytes, str]]:
+    """Random passages for the network to learn as ``und``: letters, digits, encoded data and runs of one script."""
+    random = np.random.default_rng(11)
+    hexadecimal, letters = list(b"0123456789abcdef"), list(range(0x61, 0x7B))
+    encoded, printable = [*range(0x30, 0x3A), *range(0x41, 0x5B), *letters, 0x2B, 0x2F], list(range(0x21, 0x7F))
+    passages = []
+    for n in range(count):
+        start = int(random.integers(0x370, 0x1000) if n % 6 == 4 else random.integers(0x1000, 0xD000))
+        signs = [hexadecimal, letters, encoded, printable][n % 6] if n % 6 < 4 else list(range(start, start + 64))
+        drawn = random.choice(signs, SAMPLE_CHARS)
+        drawn[random.random(SAMPLE_CHARS) < random.choice([0, 0.15])] = 0x20
+        passages.append(("".join(map(chr, drawn)).encode(), UNDETERMINED))
+    return passages
+
+
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; texts that are null or without letters go. Columns stay as they are."""
-    model = fit(docs)
-    if model is None:
-        return docs.limit(0) if docs.isEmpty() else docs.where(F.col("text").rlike("\\p{L}"))
-    found = F.struct(*docs.columns).alias("row"), language_of(F.col("text"), model)["lang"].alias("lang")
-    return docs.select(*found).where(F.col("lang") != UNDETERMINED).select("row.*")
+    """The documents in a language that the labelled ones teach. Columns stay as they are.
+
+    Texts that are null or without letters go, and so do those that the network
+    takes for no language with a higher score than labelled passages get that it
+    has not learned from. With too few of these to set the limit, all others stay.
+    """
+    lettered = docs.where(F.col("text").rlike("\\p{L}"))
+    passages = [(passage, lang) for passage, lang in training_passages(docs) if lang != UNDETERMINED]
+    unseen = passages[::5]
+    if len(unseen) < LEAST_UNSEEN:
+        return lettered
+    model = train([x for n, x in enumerate(passages) if n % 5] + passages_without_language())
+    data, offsets = text_bytes(pa.array([passage.decode() for passage, _ in unseen]))
+    scores = model.pooled(data, offsets)[:, model.languages.index(UNDETERMINED)]
+    # From one half on, no language can be likelier. A few labelled passages may be no text themselves.
+    limit = max(0.5, float(np.quantile(scores, 0.995)))
+    found = lettered.select(F.struct(*docs.columns).alias("row"), language_of(F.col("text"), model).alias("found"))
+    return found.where((F.col("found.lang") != UNDETERMINED) | (F.col("found.score") <= limit)).select("row.*")
