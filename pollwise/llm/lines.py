@@ -3,7 +3,8 @@
 A line's share is the number of the site's pages that hold it, divided by the
 site's pages. Pages with the same lines count once, so copies of a page don't
 make its text boilerplate. Lines above the limit go, from that site's pages
-only. Lines are compared without the blanks around them, by a 64-bit hash; blank
+only. A site of under 100 pages has a higher limit, the square root of its pages,
+as a few pages may share a line by chance. Lines are compared without the blanks around them, by a 64-bit hash; blank
 lines stay.
 
 A page has few lines, so the lines of one site that can exceed the limit are
@@ -20,8 +21,8 @@ from pollwise.llm.tables import read, stored
 
 #: Share of a site's pages above which a line is boilerplate.
 BOILERPLATE_RATIO = 0.1
-#: Pages that must hold the line, so that small sites don't lose what two pages share.
-LEAST_PAGES = 10
+#: Pages that must hold the line, so that no site loses what two pages share.
+LEAST_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
@@ -45,7 +46,7 @@ def boilerplate_lines(
         .agg(F.count("*").alias("n_with"))
         .where(F.col("n_with") >= least_pages)
     )
-    frequent = counts.join(totals, "host").where(F.col("n_with") > ratio * F.col("n_pages"))
+    frequent = counts.join(totals, "host").where(F.col("n_with") > F.greatest(ratio * F.col("n_pages"), F.sqrt("n_pages")))
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
