@@ -269,7 +269,7 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     model = train([x for n, x in enumerate(passages) if n % 5] + passages_without_language())
     data, offsets = text_bytes(pa.array([passage.decode() for passage, _ in unseen]))
     scores = model.pooled(data, offsets)[:, model.languages.index(UNDETERMINED)]
-    # From one half on, no language can be likelier. A few labelled passages may be no text themselves.
-    limit = max(0.5, float(np.quantile(scores, 0.995)))
+    # Short texts full of numbers score up to two thirds. A few labelled passages may be no text themselves.
+    limit = max(0.8, float(np.quantile(scores, 0.995)))
     found = lettered.select(F.struct(*docs.columns).alias("row"), language_of(F.col("text"), model).alias("found"))
     return found.where((F.col("found.lang") != UNDETERMINED) | (F.col("found.score") <= limit)).select("row.*")
