@@ -17,20 +17,16 @@ All arithmetic is on integers: shares are parts of ``SCALE``, rounded down plus
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pollwise.llm.tables import read, slices, stored
 
-#: A term is a run of ASCII letters and other characters beyond ASCII; A to Z are lower-cased.
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 #: Documents of a language that a term must occur in to count.
 LEAST_DOCUMENTS = 10
 #: Terms reported for each source.
@@ -38,21 +34,21 @@ TOP_TERMS = 10
 #: Shares are parts of this number.
 SCALE = 1_000_000_000
 
-#: Characters read at once from a long text, and rows gathered by a task before it passes them on.
+#: A term is a run of ASCII letters and characters beyond ASCII. Other bytes become blanks, and A to Z lower case.
+_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
+#: Bytes read at once from a long text, and rows gathered by a task before it passes them on.
 _PIECE, _GATHERED = 1 << 20, 500_000
 _COUNTS = pa.schema({"lang": pa.string(), "source": pa.string(), "term": pa.string(), "n": pa.int64(), "docs": pa.int64()})
 _SUMS = pa.schema({"lang": pa.string(), "source": pa.string(), "item": pa.string(), "value": pa.int64()})
-_LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
 
-def terms_of(text: str) -> Iterator[list[str]]:
-    """The terms of ``text`` in lists, so that a long text is never held as terms at once."""
-    start = 0
+def terms_of(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of ``text``, in UTF-8, in lists, so that a long text is never held as terms at once."""
+    text, start = text.translate(_LETTERS), 0
     while start < len(text):
-        end = start + _PIECE
-        if cut := TERM.match(text, end):  # finish the term that the piece ends in
-            end = cut.end()
-        yield TERM.findall(text[start:end].translate(_LOWER))
+        end = text.find(b" ", start + _PIECE)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
         start = end
 
 
@@ -64,19 +60,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lang, source), counts in found.items():
             n = len(counts)
             held = documents[lang, source]
-            columns = [[lang] * n, [source] * n, list(counts), list(counts.values()), [held[t] for t in counts]]
+            columns = [[lang] * n, [source] * n, pa.array(list(counts), pa.binary()).cast(pa.string()), list(counts.values()), [held[t] for t in counts]]
             yield pa.record_batch(columns, schema=_COUNTS)
 
     for batch in slices(batches):
-        for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
-            own = Counter()
-            for terms in terms_of(text):
-                own.update(terms)
-            counts = found[lang, source]
+        for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
+            counts, different = found[lang, source], set()
             rows -= len(counts)
-            counts.update(own)
+            for terms in terms_of(text):
+                counts.update(terms)
+                different.update(terms)
             rows += len(counts)
-            documents[lang, source].update(own.keys())
+            documents[lang, source].update(different)
         if rows > _GATHERED:
             yield from flush()
             found, documents, rows = defaultdict(Counter), defaultdict(Counter), 0
@@ -95,45 +90,71 @@ def _apart(p, q):
     return F.call_function("div", square, p + q) if isinstance(p, Column) else square // (p + q)
 
 
-def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk the tree of sorted term rows: sums of what pairs of sources add where both have a term."""
-    path, parts, size = [], [], 0  # path: [source, share, base, terms below] of each node from the root
-    lang = None
-
-    def closed(depth: int) -> int:
+class _Tree:
+    """The present path through the tree of one language's sorted rows, and what its pairs of sources have added so far."""
+
+    def __init__(self, lang: str | None) -> None:
+        self.lang, self.names, self.numbers = lang, [], {}
+        self.nodes, self.terms = [], []  # (source, share, base) and the terms below, from the root down
+        self.sources, self.shares = np.zeros(64, np.int64), np.zeros((2, 64), np.int64)
+        self.sums, self.cells = {}, 0
+
+    def grow(self, nodes: list[tuple[str, int, int]]) -> None:
+        """Add ``nodes`` to the end of the path."""
+        for source, share, base in nodes:
+            depth = len(self.nodes)
+            if depth == len(self.sources):
+                self.sources, self.shares = np.resize(self.sources, 2 * depth), np.hstack((self.shares, np.zeros_like(self.shares)))
+            if source not in self.numbers:
+                self.numbers[source] = len(self.names)
+                self.names.append(source)
+            self.sources[depth], self.shares[:, depth] = self.numbers[source], (share, base)
+            self.nodes.append((source, share, base))
+            self.terms.append(0)
+
+    def close(self, depth: int) -> None:
         """Compare the nodes below ``depth`` with their ancestors and take them off the path."""
-        added = 0
-        while len(path) > depth:
-            source, share, base, terms = path.pop()
-            if path:
-                path[-1][3] += terms
-                above = np.array([node[1:3] for node in path], np.int64)
-                value = _apart(share, above[:, 0]) - _apart(share, above[:, 1]) - _apart(base, above[:, 0]) + _apart(base, above[:, 1])
-                parts.append(pd.DataFrame({"lang": lang, "source": source, "item": [node[0] for node in path], "value": value * terms}))
-                added += len(path)
-        return added
-
-    def flush() -> pa.RecordBatch:
-        whole = pd.concat(parts).groupby(["lang", "source", "item"], as_index=False)["value"].sum()
-        return pa.RecordBatch.from_pandas(whole, schema=_SUMS, preserve_index=False)
+        while len(self.nodes) > depth:
+            self.nodes.pop()
+            terms, last = self.terms.pop(), len(self.nodes)
+            if last:
+                self.terms[-1] += terms
+                apart = _apart(self.shares[:, last, None, None], self.shares[:, :last])  # own share or base against theirs
+                row = self.sums.get(self.sources[last])
+                if row is None or len(row) < len(self.names):
+                    longer = np.zeros(2 * len(self.names), np.int64)
+                    if row is not None:
+                        longer[: len(row)] = row
+                    self.cells += len(longer)
+                    row = self.sums[self.sources[last]] = longer
+                row[self.sources[:last]] += terms * (apart[0, 0] - apart[0, 1] - apart[1, 0] + apart[1, 1])
+
+    def taken(self) -> pa.RecordBatch:
+        """The sums so far, which start anew."""
+        cells = [(number, other) for number, row in self.sums.items() for other in np.flatnonzero(row)]
+        columns = [[self.lang] * len(cells), [self.names[a] for a, _ in cells], [self.names[b] for _, b in cells], [self.sums[a][b] for a, b in cells]]
+        self.sums, self.cells = {}, 0
+        return pa.record_batch(columns, schema=_SUMS)
+
 
+def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What pairs of sources add where both have a term, summed over one walk through sorted term rows."""
+    tree = _Tree(None)
     for batch in batches:
-        for row_lang, row, terms in zip(*(batch[c].to_pylist() for c in ("lang", "row", "terms")), strict=True):
+        for lang, row, terms in zip(*(batch[c].to_pylist() for c in ("lang", "row", "terms")), strict=True):
+            if lang != tree.lang:
+                tree.close(0)
+                yield tree.taken()
+                tree = _Tree(lang)
             nodes = [(item["source"], item["share"], item["base"]) for item in row]
-            common = 0
-            if row_lang == lang:
-                while common < min(len(path), len(nodes)) and tuple(path[common][:3]) == nodes[common]:
-                    common += 1
-            size += closed(common)
-            lang = row_lang
-            path.extend([*node, 0] for node in nodes[common:])
-            path[-1][3] += terms
-        if size > _GATHERED:
-            yield flush()
-            parts, size = [], 0
-    closed(0)
-    if parts:
-        yield flush()
+            common = next((i for i, (old, new) in enumerate(zip(tree.nodes, nodes)) if old != new), min(len(tree.nodes), len(nodes)))
+            tree.close(common)
+            tree.grow(nodes[common:])
+            tree.terms[-1] += terms
+            if tree.cells > 10 * _GATHERED:
+                yield tree.taken()
+    tree.close(0)
+    yield tree.taken()
 
 
 def _tree_sums(rows: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def test_audit_equals_its_definition(spark):
 
 
 def test_long_texts_are_read_in_pieces(monkeypatch):
-    text = "Ab cd,éf  gh1ij " * 9
+    text = "Ab cd,éf  gh1ij ".encode() * 9
     whole = Counter(t for part in divergence.terms_of(text) for t in part)
     for size in range(1, 20):
         monkeypatch.setattr(divergence, "_PIECE", size)
