@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pollwise.functions.json import is_json, json_value
+from pollwise.functions.json import is_json, json_objects
 
 UNKNOWN_CATEGORY = "Unknown"
 
+# A list of objects that have a name without escapes and nothing else; the first name isn't empty.
+_PLAIN_LIST = r'''\A_\[_\{_"name"_:_"([^"\\\x00-\x1F]+)"_\}_(?:,_\{_"name"_:_"[^"\\\x00-\x1F]*"_\}_)*+\]_\z'''.replace("_", r"[ \t\r\n]*+")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,8 +34,7 @@ def decode_categories(text: Column | str) -> Column:
     Null for JSON null, invalid JSON or anything that is not a list; an
     element without a ``name`` key has a null name; escapes are decoded.
     """
-    listed = F.try_variant_get(json_value(_col(text)), "$", "array<variant>")
-    return F.transform(listed, lambda x: F.struct(F.try_variant_get(x, "$.name", "string").alias("name")))
+    return F.transform(json_objects(_col(text), "name:string"), lambda x: F.struct(x["name"].alias("name")))
 
 
 def primary_category_of_list(decoded: Column | str) -> Column:
@@ -46,6 +48,21 @@ def primary_category_of_list(decoded: Column | str) -> Column:
     return F.get(padded, 0)["name"]
 
 
+def _plain_first_name(text: Column) -> Column:
+    """The first name of a plain list of plain names, which most texts are; null for all other texts.
+
+    One pattern that only valid JSON matches takes the place of the parser.
+    """
+    return F.nullif(F.regexp_extract(text, _PLAIN_LIST, 1), F.lit(""))
+
+
+def first_category_name(text: Column | str) -> Column:
+    """Categories JSON text -> the first listed name, null without one."""
+    text = _col(text)
+    return F.coalesce(_plain_first_name(text), F.get(decode_categories(text), 0)["name"])
+
+
 def primary_category(text: Column | str) -> Column:
     """Categories JSON text -> the issue's category (null for a nameless first object)."""
-    return primary_category_of_list(decode_categories(text))
+    text = _col(text)
+    return F.coalesce(_plain_first_name(text), primary_category_of_list(decode_categories(text)))

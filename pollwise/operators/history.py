@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.functions.categories import decode_categories, primary_category_of_list
+from pollwise.operators.series import with_category
 
 
 def latest_issue_state(rows: DataFrame) -> DataFrame:
@@ -23,14 +23,11 @@ def latest_issue_state(rows: DataFrame) -> DataFrame:
     non-null name or category wins, then the largest.
     """
     known = F.when(F.col("calls").isNotNull(), F.struct("ts", "calls"))
-    with_cat = rows.withColumn("category", primary_category_of_list(decode_categories("categories"))) \
-        if dict(rows.dtypes)["categories"] == "string" else rows.withColumn(
-            "category", primary_category_of_list("categories"))
     def at_last_seen(c: str):
         # Among rows at the latest instant prefer a non-null value, then the largest.
         return F.max_by(c, F.struct("ts", F.col(c).isNotNull(), F.coalesce(F.col(c), F.lit(""))))
 
-    return with_cat.groupBy("id").agg(
+    return with_category(rows).groupBy("id").agg(
         at_last_seen("name").alias("name"),
         at_last_seen("category").alias("category"),
         F.max_by("calls", known).alias("calls"),

@@ -22,7 +22,7 @@ def random_sample(df: DataFrame, n: int = 50, seed: int = 0) -> DataFrame:
     not come straight from files get a seeded random key instead.
     """
     try:
-        keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+        keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     except AnalysisException:
         keyed = df.withColumn("_key", F.rand(seed))
     return keyed.orderBy("_key").limit(n).drop("_key")

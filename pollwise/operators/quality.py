@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollwise.functions.categories import decode_categories
+from pollwise.functions.categories import first_category_name, primary_category
 from pollwise.functions.timestamps import epoch_micros, floor_hour, parse_stamp
 from pollwise.operators.series import non_null_groups
 
@@ -23,10 +23,8 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 def quarantine_reason(stamp: str = "inserted_at_utc", categories: str = "categories"):
     """Why the hourly series cannot use a row: bad_stamp, no_category_name, or null when usable."""
-    decoded = decode_categories(categories)
-    nameless = F.coalesce(F.size(decoded), F.lit(0)) > 0
     return F.when(parse_stamp(stamp).isNull(), F.lit("bad_stamp")).when(
-        nameless & F.get(decoded, 0)["name"].isNull(), F.lit("no_category_name"))
+        primary_category(categories).isNull(), F.lit("no_category_name"))
 
 
 def split_usable(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,8 +55,7 @@ def name_variants(rows: DataFrame, categories: str = "categories") -> DataFrame:
     grouped by the normalised name; the list of spellings per group is
     bounded by the number of distinct spellings.
     """
-    first = F.get(decode_categories(categories), 0)["name"]
-    exact = non_null_groups(rows.select(first.alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n")),
+    exact = non_null_groups(rows.select(first_category_name(categories).alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n")),
                             "name", "n")
     normalised = F.lower(F.regexp_replace("name", r"^\s+|\s+$", ""))
     grouped = exact.groupBy(normalised.alias("normalised")).agg(

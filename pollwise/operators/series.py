@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from pollwise.functions.categories import (
-    decode_categories,
+    primary_category,
     primary_category_of_list,
 )
 from pollwise.functions.timestamps import (
@@ -53,8 +53,8 @@ def with_instant(df: DataFrame, stamp: str = "inserted_at_utc", out: str = "ts")
 
 def with_category(df: DataFrame, categories: str = "categories", out: str = "category") -> DataFrame:
     """Add each row's category from JSON text or from an already decoded list."""
-    decoded = decode_categories(categories) if isinstance(_dtype(df, categories), StringType) else F.col(categories)
-    return df.withColumn(out, primary_category_of_list(decoded))
+    named = primary_category if isinstance(_dtype(df, categories), StringType) else primary_category_of_list
+    return df.withColumn(out, named(categories))
 
 
 def trailing_window(

@@ -109,7 +109,8 @@ def ingest_responses(responses: DataFrame, targets: IngestTargets, schema: str |
     """Run the whole ingest of a set of landed responses into ``targets``.
 
     Fields that the feed adds become new columns, which readers merge with
-    ``mergeSchema``: text, as their type may still change. To store certain
+    ``mergeSchema``: text, as their type may still change, and under a name of
+    their own where the table needs theirs. To store certain
     fields only, name them in ``schema``, the record's struct type.
     """
     tagged = resp.triaged(responses).withColumn("ingest_date", utc_date("fetched_at")).persist()
@@ -121,7 +122,7 @@ def ingest_responses(responses: DataFrame, targets: IngestTargets, schema: str |
         archived = append_snapshots(arch.raw_archive_rows(accepted), targets.archive, dates=dates)
         records = accepted.select("fetched_at", F.explode(
             resp.payload_records(F.col("payload"), F.col("body"))).alias("record"))
-        rows = records_to_rows(records, schema or resp.open_record_schema(records)).persist()
+        rows = records_to_rows(records, schema or resp.open_record_schema(records, taken=SNAPSHOT_COLUMNS)).persist()
         try:
             appended = mirrored_append(rows, [targets.primary, targets.backup], dates=dates)
             audit = rows.groupBy("inserted_at_utc", "ingest_date").agg(F.count(F.lit(1)).alias("n_rows"))

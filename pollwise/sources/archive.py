@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollwise.functions.json import with_json
 from pollwise.functions.timestamps import parse_stamp, utc_date
 from pollwise.sources.responses import payload_records
 
@@ -53,7 +54,7 @@ def archive_file_stamps(archive: DataFrame) -> DataFrame:
 
 def invalid_payloads(archive: DataFrame) -> DataFrame:
     """Archived files whose payload is not valid JSON."""
-    return archive.where(F.try_parse_json("payload").isNull()).select("file_name")
+    return with_json(archive.select("file_name", "payload"), "payload", "parsed").where("parsed is null").select("file_name")
 
 
 def archive_records(archive: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def archive_records(archive: DataFrame) -> DataFrame:
     else:
         source = F.col("file_name")
         stamp = stamp_from_file_name("file_name").alias("fetched_at")
-    parsed = archive.select(source, stamp, F.try_parse_json("payload").alias("parsed"), "payload")
+    parsed = with_json(archive.select(source, stamp, "payload"), "payload", "parsed")
     records = payload_records(F.col("parsed"), F.col("payload"))
     return parsed.where(F.col("parsed").isNotNull() & F.col("fetched_at").isNotNull()).select(
         "file_name", "fetched_at", F.explode(records).alias("record"))

@@ -9,14 +9,22 @@ typed columns are pulled out afterwards.
 
 from __future__ import annotations
 
+import json
+import re
+import zlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from pollwise.functions.json import json_value
+from pollwise.functions.json import with_json
 
 ACCEPTED_STATUS = 200
 
+# Metadata of a schema's field: where it is in the record, if not at the top under its own name.
+FIELD_PATH = "path"
+
 # The issue record as the feed sends it (fields that are absent are null).
 ISSUE_RECORD_SCHEMA = (
     "struct<id:bigint,name:string,slug:string,reason:string,script:string,"
@@ -43,12 +51,8 @@ def status_gate(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_payload(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``payload``, the body parsed to VARIANT (null when not valid JSON).
-
-    When a record repeats a key, its last value counts.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return responses.withColumn("payload", json_value(F.col(body)))
+    """Add ``payload``, the body parsed to VARIANT (null when not valid JSON)."""
+    return with_json(responses, body, "payload")
 
 
 def payload_records(payload: Column, text: Column) -> Column:
@@ -98,13 +102,22 @@ def typed_record(record: Column | str = "record", schema: str | StructType = ISS
     unexpected type yields null for that field only.
     """
     record = F.col(record) if isinstance(record, str) else record
-    struct_type = _struct_type(schema)
     return F.struct(*[
-        F.try_variant_get(record, f"$['{f.name}']", _ddl(f.dataType)).alias(f.name)
-        for f in struct_type.fields
+        record_field(record, f.metadata.get(FIELD_PATH, [f.name]), _ddl(f.dataType)).alias(f.name)
+        for f in _struct_type(schema).fields
     ])
 
 
+def record_field(record: Column, path: list[str], ddl: str) -> Column:
+    """The value at ``path`` of a record; names may hold any character."""
+    for name in path[:-1]:
+        record = record_field(record, [name], "variant")
+    if re.fullmatch(r"[\w -]+", path[-1]):
+        return F.try_variant_get(record, f"$['{path[-1]}']", ddl)
+    members = F.try_variant_get(record, "$", "map<string,variant>")
+    return F.try_variant_get(F.try_element_at(members, F.lit(path[-1])), "$", ddl)
+
+
 def _ddl(data_type: DataType) -> str:
     """The type as DDL, with field names quoted."""
     if isinstance(data_type, StructType):
@@ -115,30 +128,52 @@ def _ddl(data_type: DataType) -> str:
     return data_type.simpleString()
 
 
-def open_record_schema(records: DataFrame, record: str = "record", declared: str = ISSUE_RECORD_SCHEMA) -> StructType:
-    """``declared`` with every further field of the records added, at any depth of nested objects.
+def open_record_schema(records: DataFrame, record: str = "record", declared: str = ISSUE_RECORD_SCHEMA,
+                       taken: Sequence[str] = ()) -> StructType:
+    """``declared`` with a text field for every further field of the records, at any depth of nested objects.
 
-    Added fields are text, and lists are JSON text: batches are stored one after
-    the other, and a type taken from one of them might not suit the next.
+    Lists are JSON text. Fields are text because batches are stored one after the
+    other, and a type taken from one of them might not suit the next. An added field
+    is named by its path, joined with ``_``. If a column can't have that name, because
+    of its characters or because ``taken`` or a declared field has it already, a
+    number made from the path is added. That number is the same in every batch.
     """
     text = records.agg(F.schema_of_variant_agg(record)).first()[0]
     seen = _struct_type(_variant_schema_to_ddl(text)) if text and text.startswith("OBJECT<") else StructType()
-    return _with_added_fields(_struct_type(declared), seen)
-
-
-def _with_added_fields(declared: StructType, seen: StructType) -> StructType:
-    known, found = set(declared.fieldNames()), {f.name: f.dataType for f in seen.fields}
-    fields = []
-    for f in declared.fields:
-        both = isinstance(f.dataType, StructType) and isinstance(found.get(f.name), StructType)
-        fields.append(StructField(f.name, _with_added_fields(f.dataType, found[f.name]) if both else f.dataType))
-    for name, data_type in found.items():
-        if name not in known:
-            opened = isinstance(data_type, StructType) and data_type.fields
-            fields.append(StructField(name, _with_added_fields(StructType(), data_type) if opened else StringType()))
+    known = _struct_type(declared)
+    names = {"_".join(path).lower() for path in _leaf_paths(known)} | {name.lower() for name in taken}
+    fields = list(known.fields)
+    for path in sorted(_added_paths(known, seen)):
+        plain = "_".join(path)
+        name = re.sub(r"[^\w-]", "_", plain)
+        if name != plain or not name or name.lower() in names:
+            name += f"_{zlib.crc32(json.dumps(path).encode()):08x}"
+        names.add(name.lower())
+        fields.append(StructField(name, StringType(), metadata={FIELD_PATH: path}))
     return StructType(fields)
 
 
+def _leaf_paths(schema: StructType) -> list[list[str]]:
+    """The paths of all fields that aren't objects with fields of their own."""
+    paths = []
+    for f in schema.fields:
+        below = _leaf_paths(f.dataType) if isinstance(f.dataType, StructType) else []
+        paths += [[f.name, *path] for path in below] or [[f.name]]
+    return paths
+
+
+def _added_paths(declared: StructType, seen: StructType) -> list[list[str]]:
+    """Paths of the fields ``seen`` that ``declared`` lacks."""
+    known = {f.name: f.dataType for f in declared.fields}
+    paths = []
+    for f in seen.fields:
+        if f.name not in known:
+            paths += [[f.name, *path] for path in _leaf_paths(f.dataType)] if isinstance(f.dataType, StructType) and f.dataType.fields else [[f.name]]
+        elif isinstance(f.dataType, StructType) and isinstance(known[f.name], StructType):
+            paths += [[f.name, *path] for path in _added_paths(known[f.name], f.dataType)]
+    return paths
+
+
 def infer_record_schema(records: DataFrame, record: str = "record", declared: str | None = ISSUE_RECORD_SCHEMA) -> str:
     """The struct type of all records, as DDL, with ``declared`` fields' types laid over it.
 
@@ -160,11 +195,9 @@ def infer_record_schema(records: DataFrame, record: str = "record", declared: st
 
 
 def _variant_schema_to_ddl(text: str) -> str:
-    # schema_of_variant spells structs OBJECT<...> and all-null values VOID.
-    import re
-
-    ddl = text.replace("OBJECT<", "STRUCT<")
-    return re.sub(r"\bVOID\b", "STRING", ddl)
+    """schema_of_variant spells structs OBJECT<...> and all-null values VOID; quoted names stay as they are."""
+    spelled = {"OBJECT": "STRUCT", "VOID": "STRING"}
+    return re.sub(r"`(?:[^`]|``)*`|\bOBJECT(?=<)|\bVOID(?=[,>]|$)", lambda m: spelled.get(m[0], m[0]), text)
 
 
 def _struct_type(schema: str | StructType) -> StructType:

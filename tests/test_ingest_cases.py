@@ -147,6 +147,21 @@ def test_new_fields_are_kept_as_text_whatever_their_type(spark):
     assert [(r["new-field"], r.meta_owner) for r in table.collect()] == [(None, None), ("5", "x"), ('{"a":[1]}', None), ("t", None)]
 
 
+def test_no_field_name_stops_an_ingest(spark):
+    # Made-up fields: names of the table's own columns, names that differ in case only, and names with odd characters.
+    odd = ["calls", "Name", "inserted_at_utc", "ingest_date", "meta_priority", "it's", "a.b", "`q`", "x \"y' ?", "", "VOID", "stats_calls", "é, (1)=;{}"]
+    record = {"id": 1, "name": "n", "stats": {"calls": 7, "Calls": "nested"}, "meta": {"priority": 3}} | {name: f"value {i}" for i, name in enumerate(odd)}
+    targets = I.IngestTargets.under(fresh_dir(spark, "odd-names"))
+    for hour in range(2):
+        batch = responses(spark, [(T0 + dt.timedelta(hours=hour), 200, json.dumps([record]))])
+        assert [I.ingest_responses(batch, targets).appended for _ in range(2)] == [[1, 1], [0, 0]]
+    rows = spark.read.option("mergeSchema", "true").parquet(targets.primary).collect()
+    assert len(rows) == 2
+    for row in rows:
+        assert (row.id, row["name"], row.calls, row.meta_priority) == (1, "n", 7, 3)
+        assert {f"value {i}" for i in range(len(odd))} | {"nested"} <= set(map(str, row))
+
+
 def test_drift_report_opens_objects_that_other_records_hold_as_text(spark):
     df = responses(spark, [(T0, 200, '[{"id": 1, "meta": {"a": {"b": 1}}}, {"id": 2, "meta": "text"}, 7]')])
     report = drift_report(R.response_records(df))

@@ -2,17 +2,21 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pollwise.functions.categories import categories_valid, decode_categories, primary_category
 from pollwise.operators.history import category_switches
 from pollwise.operators.inspection import random_sample
 from pollwise.plans import activity
+from pollwise.plans.ingest import replay_rows
+from pollwise.sources.archive import invalid_payloads
 from pollwise.sources.responses import response_records
 from pollwise.sources.tables import read_snapshots
 
 
-def test_categories_are_json_as_a_whole_or_not_at_all(spark):
+@pytest.mark.parametrize("repeated_keys", ["true", "false"])
+def test_categories_are_json_as_a_whole_or_not_at_all(spark, repeated_keys):
     cases = {  # made up: text -> (names, valid, category)
         '[{"name":"A"},3]': (["A", None], True, "A"),
         "[{'name':'A'}]": (None, False, "Unknown"),
@@ -24,8 +28,16 @@ def test_categories_are_json_as_a_whole_or_not_at_all(spark):
         "[]": ([], True, "Unknown"),
         ' [{"x":1}]': ([None], True, None),
         '[{"name":"\\u00f1"}]': (["ñ"], True, "ñ"),
+        '[{"name":"A","name":"B"}]': (["B"], True, "B"),
+        '[{"name":"A"}],2] junk': (None, False, "Unknown"),
+        '[{"name":"A"},{"name":null}, null]\n': (["A", None, None], True, "A"),
+        '{"name":"A"}': (None, True, "Unknown"),
+        '[ {"name" : ""} ,{"name":"B"}]': (["", "B"], True, ""),
+        '[{"name":"A"}]\u2028': (None, False, "Unknown"),
+        "[" + '{"name":"A"},' * 30_000 + '{"name":"B"}]': (["A"] * 30_000 + ["B"], True, "A"),
     }
     rows = spark.createDataFrame([(text,) for text in cases], "text string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", repeated_keys)
     for r in rows.select("text", decode_categories("text").alias("d"), categories_valid("text").alias("v"), primary_category("text").alias("c")).collect():
         assert (None if r.d is None else [x.name for x in r.d], r.v, r.c) == cases[r.text], r.text
 
@@ -47,6 +59,23 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, sf_dir):
     assert samples[0] == samples[1] and len(samples[0]) == 40
 
 
+def test_archived_payloads_are_parsed_like_bodies(spark):
+    payloads = {"1": '[{"id":1}] junk', "2": '[{"id":2,"id":3}]', "3": "[]", "4": '[{"id":4}'}  # made up
+    rows = [(f"data_2026-02-20T0{n}:00:00+00:00.json", text) for n, text in payloads.items()]
+    archive = spark.createDataFrame(rows, "file_name string, payload string")
+    assert {r.file_name[17] for r in invalid_payloads(archive).collect()} == {"1", "4"}
+    assert [r.id for r in replay_rows(archive).collect()] == [3]
+
+
+def test_sample_is_even_over_partitions(spark, tmp_path):
+    # Spark names the files of all partitions alike, so rows must not be told apart by file name and place alone.
+    table = str(tmp_path / "table")
+    spark.range(0, 1000, 1, 1).selectExpr("id % 10 AS part", "id div 10 AS place").write.partitionBy("part").parquet(table)
+    for seed in range(3):
+        places = [r.place for r in random_sample(spark.read.parquet(table), 10, seed).collect()]
+        assert len(places) == 10 and len(set(places)) > 5
+
+
 def test_days_add_up_to_the_month(spark, small_dir):
     days = activity.daily_activity(spark, small_dir).groupBy("category").agg(F.sum("daily_calls").alias("n"))
     hours = activity.monthly_activity(spark, small_dir).groupBy("category").agg(F.sum("hourly_calls").alias("n"))
