@@ -8,6 +8,8 @@ hash of the text, so no text can bring it along.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _marker(text: Column) -> Column:
     return F.concat(F.lit("#"), F.xxhash64(text).cast("string"))
 
 
-def _only_element(parsed: Column, marked: Column, otherwise: Column | None = None) -> Column:
+def _only_element(parsed: Column, marked: Callable[[Column], Column], otherwise: Column | None = None) -> Column:
     """The first of two elements if the second is the marker; ``parsed`` is worked out once."""
     kept = F.transform(F.array(parsed), lambda pair: F.when(marked(F.get(pair, 1)), F.struct(F.get(pair, 0).alias("value"))))
     found = F.get(kept, 0)
@@ -31,6 +33,16 @@ def is_json(text: Column) -> Column:
     return F.coalesce(F.get(parsed, 1) == _marker(text), F.lit(False))
 
 
+def json_strings(text: Column) -> Column:
+    """A JSON list as an array of strings; elements that are no strings become JSON text.
+
+    Null when the text is JSON null, no list, or not exactly one JSON value.
+    """
+    marker = _marker(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), marker, F.lit('"]]')), "array<array<string>>", _STRICT)
+    return _only_element(parsed, lambda last: F.get(last, 0) == marker)["value"]
+
+
 def json_objects(text: Column, fields: str) -> Column:
     """A JSON list of objects as an array of structs of ``fields``, which are strings.
 
@@ -42,9 +54,7 @@ def json_objects(text: Column, fields: str) -> Column:
     marker = _marker(text)
     typed = F.from_json(F.concat(F.lit("["), text, F.lit(f',[{{"{first}":"'), marker, F.lit('"}]]')), f"array<array<struct<{fields}>>>", _STRICT)
     # Lists that hold something else than objects don't fit the type, so their elements are read one by one.
-    mixed = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), marker, F.lit('"]]')), "array<array<string>>", _STRICT)
-    elements = _only_element(mixed, lambda last: F.get(last, 0) == marker)["value"]
-    one_by_one = F.transform(elements, lambda element: F.from_json(element, f"struct<{fields}>", _STRICT))
+    one_by_one = F.transform(json_strings(text), lambda element: F.from_json(element, f"struct<{fields}>", _STRICT))
     return _only_element(typed, lambda last: F.get(last, 0)[first] == marker, one_by_one)["value"]
 
 

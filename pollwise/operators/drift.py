@@ -30,6 +30,31 @@ def _paths(value: Column, prefix: Column, depth: int) -> Column:
     return F.concat(own, nested)
 
 
+def _joined(prefix: Column, name: Column) -> Column:
+    """A path as one text: names joined by dots, with dots and backslashes inside a name escaped."""
+    escaped = F.replace(F.replace(name, F.lit("\\"), F.lit("\\\\")), F.lit("."), F.lit("\\."))
+    return F.concat(prefix, escaped)
+
+
+def record_leaves(value: Column, depth: int, prefix: Column | None = None) -> Column:
+    """All fields of a record that hold something: array of (path, json), objects opened down to ``depth`` levels.
+
+    ``json`` is the value as JSON text, and lists stay whole. Names within a path
+    are joined by dots; a dot or backslash of a name's own has a backslash before it.
+    """
+    prefix = F.lit("") if prefix is None else prefix
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+
+    def opened(entry: Column) -> Column:
+        path = _joined(prefix, entry["key"])
+        leaf = F.array(F.struct(path.alias("path"), F.to_json(entry["value"]).alias("json")))
+        if depth <= 1:
+            return leaf
+        return F.coalesce(record_leaves(entry["value"], depth - 1, F.concat(path, F.lit("."))), leaf)
+
+    return F.filter(F.flatten(F.transform(entries, opened)), lambda leaf: leaf["json"] != "null")
+
+
 def field_paths(records: DataFrame, stamp: str = "fetched_at", record: str = "record") -> DataFrame:
     """One row per (record, dotted field path present in it), with the record's stamp.
 

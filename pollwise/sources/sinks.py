@@ -72,6 +72,11 @@ def touched_dates(batch: DataFrame, partition: str = PARTITION_COLUMN) -> list[d
     return [row[0] for row in batch.select(partition).distinct().collect()]
 
 
+def quoted(name: str) -> str:
+    """A column's name, so that it stands for that column whatever its characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _within(partition: str, dates: list[date | None]) -> Column:
     inside = F.col(partition).isin([d for d in dates if d is not None])
     return inside | F.col(partition).isNull() if None in dates else inside
@@ -110,7 +115,7 @@ def append_snapshots(batch: DataFrame, path: str, stamp: str = "inserted_at_utc"
     fresh = of_polls(batch, lacking.where("_stored = 0"))
     if in_part:
         partly = lacking.where("_stored > 0")
-        fresh = fresh.union(of_polls(batch, partly).exceptAll(of_polls(stored.select(batch.columns), partly)))
+        fresh = fresh.union(of_polls(batch, partly).exceptAll(of_polls(stored.select([quoted(c) for c in batch.columns]), partly)))
     append_rows(fresh, path, partition)
     return n
 
