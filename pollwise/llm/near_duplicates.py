@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,8 +39,12 @@ from pollwise.llm.tables import read, slices, stored
 SIMILARITY = 75
 #: Frequent shingles that the global order knows by their count. It is an aid to speed: any order gives the same links.
 FREQUENT = 100_000
-#: Sets of one group that a task compares with each other.
-BLOCK_SETS = 2048
+#: Shingles that a task gathers before it counts them.
+GATHERED = 4_000_000
+#: What a task compares with each other at once: shingles, plus ``SET_WEIGHT`` for each set.
+BLOCK_WEIGHT, SET_WEIGHT = 6_000_000, 1500
+#: Cells of one table of sets by shared shingles; larger ones are cut in two.
+TABLE_CELLS = 20_000_000
 
 
 def _least_shared(size):
@@ -59,32 +64,39 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
             yield doc_id, *shingle_hashes(data[offsets[row] : offsets[row + 1]])
 
 
+def _met_often(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand three times or more in ``tokens``, which are sorted in place, and how often."""
+    tokens.sort()
+    often = np.unique(tokens[2:][tokens[2:] == tokens[:-2]])
+    return often, np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
+
+
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per document with its set's size and checksum, and rows for shingles met often (token, n)."""
-    rows, gathered, size = [], [], 0
+    rows, gathered, size = [], np.empty(GATHERED, np.uint64), 0
 
     def flush() -> pa.RecordBatch:
-        tokens, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        often = counts >= 3
+        tokens, counts = _met_often(gathered[:size])
         ids, sizes, high, low = zip(*rows, strict=True)
-        nothing = pa.nulls(int(often.sum()), pa.int64())
+        nothing = pa.nulls(len(tokens), pa.int64())
         columns = [
             pa.concat_arrays([pa.array(ids, pa.int64()), nothing]),
-            pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(tokens[often].view(np.int64))]),
-            pa.concat_arrays([pa.array(sizes, pa.int64()), pa.array(counts[often].astype(np.int64))]),
+            pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(tokens.view(np.int64))]),
+            pa.concat_arrays([pa.array(sizes, pa.int64()), pa.array(counts.astype(np.int64))]),
             pa.concat_arrays([pa.array(high, pa.int64()), nothing]),
             pa.concat_arrays([pa.array(low, pa.int64()), nothing]),
         ]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "token", "n", "high", "low"])
 
     for doc_id, tokens, _ in _sets(batches):
+        if rows and size + len(tokens) > GATHERED:
+            yield flush()
+            rows, size = [], 0
         digest = np.frombuffer(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest(), np.int64)
         rows.append((doc_id, len(tokens), *digest.tolist()))
-        gathered.append(tokens)
-        size += len(tokens)
-        if size > 4_000_000:
-            yield flush()
-            rows, gathered, size = [], [], 0
+        if len(tokens) <= GATHERED:  # a longer text has each shingle once, which tells nothing of their order
+            gathered[size : size + len(tokens)] = tokens
+            size += len(tokens)
     if rows:
         yield flush()
 
@@ -124,11 +136,16 @@ def _first_shingles(frequent: Broadcast):
     return emit
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for doc_id, tokens, _ in _sets(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([doc_id], pa.int64()), pa.array([tokens.view(np.int64)], pa.list_(pa.int64()))], ["id", "shingles"]
-        )
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts: a fraction of their shingles' size, so they travel in their place."""
+    for batch in slices(batches):
+        texts = [pa.compress(text, "zstd", asbytes=True) for text in batch["text"].cast(pa.binary()).to_pylist()]
+        sizes = pa.compute.binary_length(batch["text"]).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary()), sizes], ["id", "text", "size"])
+
+
+def _unpacked(text: bytes, size: int) -> np.ndarray:
+    return shingle_hashes(np.frombuffer(pa.decompress(text, size, "zstd", asbytes=True), np.uint8))[0]
 
 
 def _linked(shared, size_a, size_b):
@@ -147,6 +164,8 @@ def tree_links(ids: list[int], sets: list[np.ndarray], groups: list[int], sides:
     """
     tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
     shared = tokens[counts > 1]  # others can't add to an overlap
+    if len(shared) * len(sets) > TABLE_CELLS and len(sets) > 2:
+        return _links_in_parts(ids, sets, groups, sides)
     sizes, ids, groups = np.array([len(x) for x in sets]), np.array(ids), np.array(groups)
     paths = [np.searchsorted(shared, np.sort(x[np.isin(x, shared, assume_unique=True)])) for x in sets]
     holds = np.zeros((len(shared) + 1, len(sets)), np.int16)
@@ -188,39 +207,64 @@ def tree_links(ids: list[int], sets: list[np.ndarray], groups: list[int], sides:
     return links
 
 
+def _links_in_parts(ids: list[int], sets: list[np.ndarray], groups: list[int], sides: list[int] | None) -> list[tuple[int, int]]:
+    """The links of :func:`tree_links`, found part by part, as one table would be too large."""
+
+    def links(members: list[int], sides: list[int] | None) -> list[tuple[int, int]]:
+        return tree_links(*([values[i] for i in members] for values in (ids, sets, groups)), sides)
+
+    if sides is None:
+        half = len(sets) // 2
+        first, second = list(range(half)), list(range(half, len(sets)))
+        return links(first, None) + links(second, None) + links(first + second, [0] * half + [1] * len(second))
+    first, second = ([i for i, side in enumerate(sides) if side == name] for name in sorted(set(sides)))
+    if len(first) < len(second):
+        first, second = second, first
+    half = (len(first) + 1) // 2
+    return [link for part in (first[:half], first[half:]) if part for link in links(part + second, [0] * len(part) + [1] * len(second))]
+
+
 def _links_in_group(rows: pd.DataFrame) -> pd.DataFrame:
     """Links among the sets of one task. With two blocks, only sets of different blocks are compared."""
     rows = rows.drop_duplicates("id")
-    sets = [np.asarray(x, np.int64).view(np.uint64) for x in rows["shingles"]]
+    sets = [_unpacked(text, size) for text, size in zip(rows["text"], rows["size"], strict=True)]
     sides = rows["block"].tolist() if rows["block"].nunique() > 1 else None
     links = tree_links(rows["id"].tolist(), sets, rows["component"].tolist(), sides)
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _with_partners(rows: DataFrame) -> DataFrame:
+    """The rows (token, n) that share their token with a set of a fitting size: the next larger or smaller one tells."""
+    order = Window.partitionBy("token").orderBy("n")
+    larger, smaller = F.lead("n").over(order), F.lag("n").over(order)
+    fits = (100 * F.col("n") >= SIMILARITY * larger) | (100 * smaller >= SIMILARITY * F.col("n"))
+    return rows.withColumn("fits", fits).where("fits").drop("fits")
+
+
 def _groups(docs: DataFrame, described: DataFrame, same: DataFrame) -> DataFrame:
-    """Groups of sets that share their first shingles: hub (the smallest id of the group), id."""
+    """Groups of sets that share their first shingles: hub (the smallest id of the group), id, n."""
     often = described.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token")
     common = sorted((row.token % (1 << 64), row.n) for row in often.limit(FREQUENT).collect())
     frequent = docs.sparkSession.sparkContext.broadcast(
         (np.array([t for t, _ in common], np.uint64), np.array([n for _, n in common], np.int64))
     )
     firsts = docs.mapInArrow(_first_shingles(frequent), "token bigint, doc_id bigint, n bigint")
-    shared = firsts.withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1").drop("members")
-    one_each = stored(shared, "first-shingles").join(same, "doc_id").select("token", "id", "n").distinct()
-    several = stored(one_each.withColumn("members", F.count("*").over(Window.partitionBy("token"))).where("members > 1"), "first-shingles")
+    one_each = stored(_with_partners(firsts), "first-shingles").join(same, "doc_id").select("token", "id", "n").distinct()
+    several = stored(_with_partners(one_each), "first-shingles")
     # A linked set is no smaller than SIMILARITY percent of this one, so it shares at least so many.
     needed = _least_shared(F.floor(SIMILARITY * F.col("n") / 100))
     enough = several.groupBy("id", "n").count().where(F.col("count") >= needed).select("id")
-    groups = stored(several.drop("members").join(enough, "id"), "first-shingles")
+    groups = stored(several.join(enough, "id"), "first-shingles")
     # Groups with the same smallest set mostly hold the same copies, so they are compared as one.
     hubs = groups.groupBy("token").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    return stored(groups.join(hubs, "token").select("hub", "id").distinct(), "groups")
+    return stored(groups.join(hubs, "token").select("hub", "id", "n").distinct(), "groups")
 
 
 def _in_blocks(groups: DataFrame, *order: str) -> DataFrame:
     """``groups`` with the block of each member."""
-    place = F.row_number().over(Window.partitionBy("hub").orderBy(*order))
-    return groups.withColumn("block", F.floor((place - 1) / BLOCK_SETS).cast("int"))
+    weight = F.col("n") + SET_WEIGHT
+    before = F.sum(weight).over(Window.partitionBy("hub").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - weight
+    return groups.withColumn("block", F.floor(before / BLOCK_WEIGHT).cast("int"))
 
 
 def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -231,9 +275,9 @@ def _links(groups: DataFrame, sets: DataFrame) -> DataFrame:
     are compared, unless all of their sets are in one component already.
     """
     links = "a bigint, b bigint"
-    blocks = stored(_in_blocks(groups, "id"), "groups")
+    blocks = stored(_in_blocks(groups, "id").drop("n"), "groups")
     with_hub = blocks.union(blocks.select("hub", F.col("hub").alias("id"), "block").distinct()).distinct()
-    first = with_hub.join(sets, "id").select("hub", "block", "id", "shingles", F.lit(0).alias("block_of"), F.col("id").alias("component"))
+    first = with_hub.join(sets, "id").select("hub", "block", "id", "text", "size", F.lit(0).alias("block_of"), F.col("id").alias("component"))
     inside = first.groupBy("hub", "block").applyInPandas(
         lambda rows: _links_in_group(rows.assign(block=rows["block_of"])), links
     )
@@ -268,7 +312,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     groups = _groups(docs, described, same.select("doc_id", "id"))
     wanted = stored(groups.select(F.col("id").alias("doc_id")).distinct(), "candidates")
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full_sets, "id bigint, shingles array<bigint>"), "full-sets")
+    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_packed, "id bigint, text binary, size bigint"), "texts")
     found = components(_links(groups, sets))
     joined = same.join(found, "id", "left")
     return joined.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -34,9 +34,10 @@ def test_components_equal_those_of_all_pairs(spark, small_dir):
     assert found(docs) == by_pairs([(r.doc_id, r.text) for r in docs.collect()])
 
 
-@pytest.mark.parametrize("block", [3, 2048])
-def test_odd_rows_and_groups_dealt_out_in_blocks(spark, docs, monkeypatch, block):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block)
+@pytest.mark.parametrize(("weight", "cells"), [(4_600, 20_000_000), (6_000_000, 20), (6_000_000, 20_000_000)])
+def test_odd_rows_and_groups_dealt_out_in_blocks(spark, docs, monkeypatch, weight, cells):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", weight)
+    monkeypatch.setattr(near_duplicates, "TABLE_CELLS", cells)
     words = np.random.default_rng(3).permutation(60).astype(str)
     copies = []
     for n in range(12):
@@ -62,6 +63,36 @@ def test_one_of_each_group_stays(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sides", [None, [0, 1, 1, 0, 1, 0, 0, 1] * 5])
+def test_large_tables_are_cut_without_losing_links(monkeypatch, sides):
+    chance = np.random.default_rng(8)
+    whole = chance.permutation(1000).astype(np.uint64)
+    sets = [np.delete(whole[50 * (n % 4) : 50 * (n % 4) + 100], chance.permutation(100)[:9]) for n in range(40)]
+
+    def joined():
+        groups = components_of(near_duplicates.tree_links(list(range(40)), sets, list(range(40)), sides))
+        return sorted(map(sorted, groups))
+
+    expected = joined()
+    monkeypatch.setattr(near_duplicates, "TABLE_CELLS", 500)
+    assert joined() == expected and len(expected) == 4
+
+
+def components_of(links):
+    groups = [{n} for n in range(40)]
+    for a, b in links:
+        first, second = (next(g for g in groups if x in g) for x in (a, b))
+        if first is not second:
+            groups.remove(second)
+            first |= second
+    return groups
+
+
+def test_counts_of_shingles_met_often():
+    tokens = np.array([5, 1, 5, 2, 5, 2, 9, 9, 9, 9], np.uint64)
+    assert [x.tolist() for x in near_duplicates._met_often(tokens)] == [[5, 9], [3, 4]]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(1, 40)] + [(50, 51), (51, 50), (7, 7)], "a long, b long")
     assert {r.id: r.component for r in components(links).collect()} == {n: 1 for n in range(1, 41)} | {50: 50, 51: 50}
