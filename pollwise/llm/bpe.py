@@ -30,9 +30,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from pollwise.llm.tables import read, slices
 
@@ -273,11 +272,15 @@ class Tokenizer:
                 out += plain.replace("\n", " ").split(" ")
         return out
 
+    def forget(self) -> None:
+        """Give up the ids remembered so far."""
+        self.chunks = dict(self.specials)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
         chunks = [self._between_blanks(text) for text in texts]
         if len(self.chunks) > REMEMBERED_CHUNKS:
-            self.chunks = dict(self.specials)
+            self.forget()
         self._learn(set().union(*chunks) - self.chunks.keys())
         return [b"".join(map(self.chunks.__getitem__, found)) for found in chunks]
 
@@ -319,33 +322,27 @@ def tokenizer_spec(spark: SparkSession, folder: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def tokens_of(text: Column, spec: Broadcast, with_ids: bool = True) -> Column:
-    """For each text a struct (ids, n_tokens, ids_sha256, decoded_sha256); a null text is empty.
+def token_digests(docs: DataFrame, spec: Broadcast, with_ids: bool = False) -> DataFrame:
+    """Per document: doc_id, n_tokens, ids_sha256 and decoded_sha256; and the ids themselves, if asked for.
 
-    ``ids`` are little-endian unsigned 32-bit integers, null unless asked for.
-    The checksums are of these bytes and of the text decoded from them.
+    ``ids`` are little-endian unsigned 32-bit integers. The checksums are of these
+    bytes and of the text decoded from them. A null text is empty.
     """
-
-    @arrow_udf("struct<ids:binary,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokenizer, columns = _tokenizer(spec), ([], [], [], [])
-        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            for ids in tokenizer.encode([text or "" for text in part["text"].to_pylist()]):
+    fields = {"doc_id": "bigint"} | ({"ids": "binary"} if with_ids else {}) | {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
+    kinds = {"bigint": pa.int64(), "binary": pa.binary(), "string": pa.string()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in fields.items()])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(spec)
+        for part in slices(batches):
+            rows = []
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode([text or "" for text in part["text"].to_pylist()]), strict=True):
                 decoded = hashlib.sha256(tokenizer.decode(ids)).hexdigest()
-                row = ids if with_ids else None, len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded
-                for column, value in zip(columns, row, strict=True):
-                    column.append(value)
-        kinds = pa.binary(), pa.int64(), pa.string(), pa.string()
-        names = ["ids", "n_tokens", "ids_sha256", "decoded_sha256"]
-        return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names)
+                rows.append({"doc_id": doc_id, "ids": ids, "n_tokens": len(ids) // 4, "ids_sha256": hashlib.sha256(ids).hexdigest(), "decoded_sha256": decoded})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+        tokenizer.forget()  # the worker may go on to other work
 
-    return encode(text)
-
-
-def token_digests(docs: DataFrame, spec: Broadcast, with_ids: bool = False) -> DataFrame:
-    """Per document: doc_id, n_tokens, ids_sha256 and decoded_sha256; and the ids themselves, if asked for."""
-    found = docs.select("doc_id", tokens_of(F.col("text"), spec, with_ids).alias("found"))
-    return found.select("doc_id", *["found.ids"] * with_ids, "found.n_tokens", "found.ids_sha256", "found.decoded_sha256")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

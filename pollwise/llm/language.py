@@ -145,8 +145,12 @@ class LanguageModel:
 
 
 def train(passages: list[tuple[bytes, str]], steps: int = 350, lanes: int = 160, length: int = 40) -> LanguageModel:
-    """Fit the network to (UTF-8 bytes, language) passages with Adam; the same passages give the same network."""
+    """Fit the network to (UTF-8 bytes, language) passages with Adam; the same passages give the same network.
+
+    Each step takes ``lanes`` passages at least, and one of every language.
+    """
     languages = sorted({language for _, language in passages})
+    lanes = max(lanes, len(languages))
     random = np.random.default_rng(7)
     layer = lambda: Direction(
         random.normal(0, 0.5, (256, 3 * UNITS)).astype(np.float32),

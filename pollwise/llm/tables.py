@@ -18,7 +18,7 @@ from pollwise.sources.storage import fresh_dir
 from pollwise.sources.tables import table_path
 
 #: Bytes of text that a Python worker handles at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
