@@ -59,10 +59,11 @@ def without_boilerplate(
     null, and a text of boilerplate alone becomes empty.
     """
     found = stored(boilerplate_lines(docs, host, ratio, least_pages), "boilerplate")
-    lines = found.select(F.struct(F.col("host").alias("host"), F.col("lines").alias("lines")).alias("_site"))
-    joined = docs.join(lines, F.col(host) == F.col("_site.host"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_site.lines", _line_key(line)))
-    text = F.when(F.col("_site").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    site = "_site" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    lines = found.select(F.struct(F.col("host").alias("host"), F.col("lines").alias("lines")).alias(site))
+    joined = docs.join(lines, F.col(host) == F.col(f"{site}.host"), "left")
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(f"{site}.lines", _line_key(line)))
+    text = F.when(F.col(site).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     changed = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -69,6 +69,7 @@ def sharded(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS, seed: in
     """``rows`` with columns shard and slot: shuffled over ``shards`` shards, slots from 0 without gaps.
 
     ``key`` must tell rows apart; the same keys, shards and seed give the same result.
+    Columns of the same names from an earlier run are replaced.
     """
     placed = numbered(rows, key, name="_number")
     permutation = Permutation(placed.count(), seed)
@@ -79,7 +80,7 @@ def sharded(rows: DataFrame, key: str = "doc_id", shards: int = SHARDS, seed: in
 
     found = placed.withColumn("_place", place("_number"))
     shard, slot = (F.col("_place") % shards).cast("int"), F.floor(F.col("_place") / shards)
-    return found.select(*rows.columns, shard.alias("shard"), slot.cast("bigint").alias("slot"))
+    return found.select(*[c for c in rows.columns if c not in ("shard", "slot")], shard.alias("shard"), slot.cast("bigint").alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

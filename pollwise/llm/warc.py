@@ -125,7 +125,7 @@ def _capture(archive: str, offset: int, head: bytes, block: bytes) -> dict:
         "page_id": _page_id(fields["WARC-Record-ID"]), "refers_to": _page_id(fields.get("WARC-Refers-To")), "url": url, "url_key": url_key(url),
         "captured_at": fields["WARC-Date"], "payload_bytes": len(payload) if whole else size, "payload_digest": digest,
         "intact": digest == stated and (not whole or len(payload) == size), "html": payload.decode("utf-8", "replace") if whole else None,
-    }
+    }
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -22,6 +22,7 @@ def test_shards_are_even_and_reproducible(spark):
     slots = [sorted(r.slot for r in found if r.shard == shard) for shard in range(16)]
     assert all(own == list(range(len(own))) for own in slots) and {len(own) for own in slots} == {6, 7}
     assert sharding.sharded(rows.limit(0)).count() == 0
+    assert sharding.sharded(sharding.sharded(rows)).columns == ["doc_id", "shard", "slot"]
 
 
 def test_hilbert_curve_visits_neighbouring_cells():
@@ -57,7 +58,7 @@ def test_best_branch_of_a_reply_tree(spark):
     rows = [  # a made-up conversation: two answers, the second of which goes on
         (1, 1, None, "user", "hi", 0.0), (1, 2, 1, "assistant", "worse", 0.1), (1, 3, 1, "assistant", "a<|im_end|>b", 0.9),
         (1, 4, 3, "user", None, 0.9), (1, 5, 4, "assistant", "<\\|", 0.9), (2, 1, None, None, "", 0.0),
-    ]
+    ]
     messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
     chats = chat.formatted_chats(messages, best=2)
     found = {(r.conv_id, r.branch): [tuple(t) for t in r.turns] for r in chats.select("*", chat.parsed_turns(chats.chat).alias("turns")).collect()}

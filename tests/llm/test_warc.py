@@ -16,7 +16,7 @@ def pages(spark):
         (5, "http://www.b.example/x", "same"), (2, "https://b.example/x#top", "same"), (9, "https://a.b.example:8080/", "same"),
         (1, "http://a.example", None), (3, None, ""), (-4, "no url at all\r\nX: y", tricky), (7, "http://c.example/é", "é" * 70_000),
         (8, "http://c.example/é", "\r\n\r\n"), (None, "http://z.example", "lone"), (2, "https://b.example/x#top", "same"),
-    ]
+    ]
     return spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, archive string").repartition(3)
 
 
