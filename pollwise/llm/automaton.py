@@ -1,7 +1,7 @@
 """One deterministic automaton for many patterns, run over bytes in bulk.
 
 Patterns are compiled by subset construction and merged into one minimal
-transition table. State after state, the table says which patterns end at a
+transition table. State after state, the table says which patterns match at a
 byte, so one pass over a text serves them all.
 
 Patterns may use literals, classes such as ``[A-Za-z0-9_-]``, groups,
@@ -34,6 +34,17 @@ class _Parser:
             raise ValueError(f"unexpected {pattern[self.at]!r} at {self.at} in {pattern!r}")
         return end
 
+    def reverse(self) -> None:
+        """Turn every move around, which makes the patterns match texts read from their end."""
+        steps, free = self.steps, self.free
+        self.steps, self.free = [[] for _ in steps], [[] for _ in free]
+        for state, moves in enumerate(steps):
+            for chosen, end in moves:
+                self.steps[end].append((chosen, state))
+        for state, ends in enumerate(free):
+            for end in ends:
+                self.free[end].append(state)
+
     def _peek(self) -> str:
         return self.text[self.at : self.at + 1]
 
@@ -112,15 +123,24 @@ class _Parser:
 
 
 class Automaton:
-    """Minimal automaton that tells, after each byte, which patterns end there, wherever they began."""
+    """Minimal automaton that tells, after each byte, which patterns match there (pattern n as bit n).
+
+    By default a match may begin anywhere before. With ``anchored`` it begins
+    where reading does. With ``backwards`` texts are read from their end, so the
+    places found are those where matches begin.
+    """
 
     #: Bytes that one lane reads on its own.
     LANE = 256
 
-    def __init__(self, patterns: list[str]) -> None:
+    def __init__(self, patterns: list[str], anchored: bool = False, backwards: bool = False) -> None:
         parser = _Parser()
-        start = parser.state()
-        ends = {parser.add(pattern, start): 1 << n for n, pattern in enumerate(patterns)}
+        starts = [parser.state() for _ in patterns]
+        ends = [parser.add(pattern, start) for pattern, start in zip(patterns, starts, strict=True)]
+        if backwards:
+            parser.reverse()
+            starts, ends = ends, starts
+        self.backwards = backwards
         edges = {frozenset(range(256))} | {chosen for steps in parser.steps for chosen, _ in steps}
         # Bytes that no pattern tells apart form one class.
         signatures = [tuple(b in chosen for chosen in edges) for b in range(256)]
@@ -137,21 +157,22 @@ class Automaton:
                         todo.append(nxt)
             return frozenset(done)
 
-        first = closed({start})
+        first = closed(set(starts))
+        always = set() if anchored else set(starts)
         numbers, todo, table = {first: 0}, [first], []
         for states in todo:
             row = []
             for byte in samples:
-                nxt = closed({start} | {end for s in states for chosen, end in parser.steps[s] if byte in chosen})
+                nxt = closed(always | {end for s in states for chosen, end in parser.steps[s] if byte in chosen})
                 if nxt not in numbers:
                     numbers[nxt] = len(todo)
                     todo.append(nxt)
                 row.append(numbers[nxt])
             table.append(row)
-        marks = [sum(bit for end, bit in ends.items() if end in states) for states in todo]
-        self._minimise(np.array(table), np.array(marks))
+        marks = [sum(1 << n for n, end in enumerate(ends) if end in states) for states in todo]
+        self._minimise(np.array(table), np.array(marks), numbers.get(frozenset()))
 
-    def _minimise(self, table: np.ndarray, marks: np.ndarray) -> None:
+    def _minimise(self, table: np.ndarray, marks: np.ndarray, dead: int | None) -> None:
         """Join states that no text tells apart: split by marks, then by where bytes lead, until nothing changes."""
         block = np.unique(marks, return_inverse=True)[1]
         while True:
@@ -165,9 +186,33 @@ class Automaton:
         self.width = len(table[0])
         self.table = (block[table[first]] * self.width).astype(np.int32).ravel()  # states as offsets of their rows
         self.marks = marks[first].astype(np.uint8)
-
-    def ends(self, data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places where patterns end, and which (as bits). Nothing matches across ``breaks``, the starts of texts.
+        #: The table in plain Python types, for reading single matches, and the state that nothing leads out of.
+        self._steps = (self.table.tolist(), self.classes.tolist(), self.marks.tolist())
+        self._dead = -1 if dead is None else int(block[dead]) * self.width
+
+    def places(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of ``data`` at which patterns end (begin, if backwards), ascending, and which. Texts lie between ``offsets``."""
+        if not self.backwards:
+            return self._read(data, offsets[:-1])
+        places, marks = self._read(data[::-1], len(data) - offsets[1:])
+        return len(data) - 1 - places[::-1], marks[::-1]
+
+    def longest(self, data: memoryview, start: int, stop: int, patterns: int) -> list[int]:
+        """Where the longest match from ``start`` ends, for each of the first ``patterns``; ``start`` if there is none."""
+        table, classes, marks = self._steps
+        state, ends = self.start * self.width, [start] * patterns
+        for at in range(start, stop):
+            state = table[state + classes[data[at]]]
+            if state == self._dead:
+                break
+            mark = marks[state // self.width]
+            for n in range(patterns):
+                if mark >> n & 1:
+                    ends[n] = at + 1
+        return ends
+
+    def _read(self, data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places with a match, and of which patterns. Nothing matches across ``breaks``, the starts of texts.
 
         The bytes are cut into lanes that are read side by side, each from a
         guessed state. A lane whose guess was wrong, because something was under

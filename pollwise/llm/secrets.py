@@ -1,8 +1,9 @@
 """Secrets in texts: passwords, access keys and tokens, found in one pass for all rules.
 
-All rules are compiled into one automaton that reads each byte once. Where it
-reports a rule, the rule's own expression is applied to that line, which gives
-the exact span. No rule spans lines.
+All rules are compiled into one automaton that reads each byte once, from the
+end of a text to its beginning, and so tells where secrets begin. From there,
+the rule's own automaton reads on to the secret's end. Matches of a rule don't
+overlap: the leftmost counts, at its full length.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,69 +27,72 @@ from pollwise.llm.tables import read
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: its expression, and how long the whole match or its last group must be."""
+    """A kind of secret: what leads to it, the secret itself, and how many characters the secret needs.
+
+    A match that is too short doesn't count, but nothing else of its rule begins inside it.
+    """
 
     kind: str
-    expression: str
-    least: int = 0
-    group: int = 0
-    any_case: bool = False
+    lead: str
+    secret: str
+    least: int = 1
+
+
+def _either_case(words: str) -> str:
+    return re.sub("[a-z]", lambda letter: f"[{letter[0].upper()}{letter[0]}]", words)
 
 
 RULES = [
-    Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2, True),
-    Rule("access", r"AKIA[A-Z0-9]+", 18),
-    Rule("hex", r"[0-9a-f]+", 16),
+    Rule("assign", f"""({_either_case("password|passwd|secret|token|api_?key")})["']? *[:=] *["']?""", "[A-Za-z0-9+/_.=-]+", 12),
+    Rule("access", "", "AKIA[A-Z0-9]+", 18),
+    Rule("hex", "", "[0-9a-f]{16,}"),
     # Tokens of hosted services and private keys, by their public prefixes.
-    Rule("service", r"(ghp_|gho_|ghs_|glpat-|xoxb-|xoxp-|sk_live_)[A-Za-z0-9_-]{16,}"),
-    Rule("private_key", r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"),
+    Rule("service", "(ghp_|gho_|ghs_|glpat-|xoxb-|xoxp-|sk_live_)", "[A-Za-z0-9_-]+", 16),
+    Rule("private_key", "", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----"),
 ]
 #: The rules whose spans make up the base digest.
 BASE_KINDS = ("assign", "access", "hex")
 
-#: What the automaton looks for: a sign that no match of the rule lacks. Long counts are left to the
-#: expressions where a sign is rare without them, which keeps the automaton small.
-SIGNS = [
-    r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]"""
-    r"""|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']? *[:=] *["']?[A-Za-z0-9+/_.=-]""",
-    r"AKIA[A-Z0-9]",
-    r"[0-9a-f]{16}",
-    r"(ghp_|gho_|ghs_|glpat-|xoxb-|xoxp-|sk_live_)[A-Za-z0-9_-]",
-    r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----",
-]
-
 
 @cache
-def _compiled() -> tuple[Automaton, list[re.Pattern]]:
-    return Automaton(SIGNS), [re.compile(r.expression, re.ASCII | (re.IGNORECASE if r.any_case else 0)) for r in RULES]
+def _compiled() -> tuple[Automaton, list[Automaton]]:
+    """The automaton that finds where secrets begin, and for each rule the one that finds where lead and secret end."""
+    return (
+        Automaton([rule.lead + rule.secret for rule in RULES], backwards=True),
+        [Automaton([rule.lead, rule.lead + rule.secret], anchored=True) for rule in RULES],
+    )
 
 
 def found_spans(data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
     """Spans of the secrets in each text that has any: (start, end, rule), in characters, by start and rule."""
-    automaton, expressions = _compiled()
-    places, marks = automaton.ends(data, offsets[:-1])
-    texts = np.searchsorted(offsets, places, side="right") - 1
+    beginnings, rules = _compiled()
+    places, marks = beginnings.places(data, offsets)
+    view = memoryview(np.ascontiguousarray(data))
+    found: list[tuple[int, int, int]] = []
+    for n, rule in enumerate(RULES):
+        starts = places[marks >> n & 1 == 1]
+        stops = offsets[np.searchsorted(offsets, starts, side="right")]
+        at = 0
+        while at < len(starts):
+            start = int(starts[at])
+            lead_end, end = rules[n].longest(view, start, int(stops[at]), 2)
+            if end - lead_end >= rule.least:
+                found.append((start, end, n))
+            at = int(np.searchsorted(starts, end))
+    found.sort(key=lambda span: (span[0], span[2]))
+    return _in_characters(found, data, offsets)
+
+
+def _in_characters(found: list[tuple[int, int, int]], data: np.ndarray, offsets: np.ndarray) -> dict[int, list[tuple[int, int, int]]]:
+    """Spans of bytes of ``data`` as spans of characters of each text."""
     spans: dict[int, list[tuple[int, int, int]]] = {}
-    for text in np.unique(texts).tolist():
-        raw = data[offsets[text] : offsets[text + 1]].tobytes()
-        own = texts == text
-        line_end = chars = line_start = 0
-        line = ""
-        rules_done = 0
-        for place, mark in zip((places[own] - offsets[text]).tolist(), marks[own].tolist(), strict=True):
-            if place >= line_end:
-                begin = raw.rfind(b"\n", 0, place) + 1
-                chars += len(line) + len(raw[line_start + len(line.encode()) : begin].decode())
-                line_end = raw.find(b"\n", place) % (len(raw) + 1)
-                line, line_start, rules_done = raw[begin:line_end].decode(), begin, 0
-            for n, rule in enumerate(RULES):
-                if mark >> n & 1 and not rules_done >> n & 1:
-                    for match in expressions[n].finditer(line):
-                        start, end = match.span(rule.group)
-                        if end - start >= rule.least:
-                            spans.setdefault(text, []).append((chars + match.start(), chars + match.end(), n))
-            rules_done |= mark
-    return {text: sorted(found, key=lambda span: (span[0], span[2])) for text, found in spans.items()}
+    texts = np.searchsorted(offsets, [start for start, _, _ in found], side="right") - 1
+    for text, group in groupby(zip(texts.tolist(), found, strict=True), key=itemgetter(0)):
+        first = int(offsets[text])
+        # Characters before each byte: all bytes but those that continue a character.
+        before = np.concatenate(([0], np.cumsum(data[first : offsets[text + 1]] & 0xC0 != 0x80)))
+        spans[text] = [(int(before[start - first]), int(before[end - first]), n) for _, (start, end, n) in group]
+    return spans
 
 
 def secrets_of(text: Column) -> Column:
