@@ -7,6 +7,11 @@ shifts by k at most. Shared q-grams are therefore counted in overlapping bands
 of diagonals; only regions that reach the bound are aligned, inside the band,
 which settles how many edits there are.
 
+k edits touch k * q of an item's q-grams at most, so n of any k * q + n are left
+in every match. The bands to count in are those with n of the k * q + n q-grams
+of an item that the fewest items have. A prompt that all items begin with thus
+leads nowhere.
+
 Texts and items are compared as their UTF-8 bytes without ASCII blanks and
 punctuation, with A to Z lower-cased.
 """
@@ -26,8 +31,6 @@ from pollwise.llm.tables import read, slices
 #: Characters of a q-gram, and edits allowed per character of an item.
 Q = 12
 EDIT_SHARE = 0.05
-#: Items of fewer characters say too little to name a source; nothing is matched with them.
-LEAST_CHARS = 30
 #: Bytes of benchmark text that are searched for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
 
@@ -61,19 +64,24 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         data, offsets = folded(*text_bytes(pa.array([text for _, text in items], pa.string())))
-        kept = np.flatnonzero(np.diff(offsets) >= LEAST_CHARS)
+        kept = np.flatnonzero(np.diff(offsets) >= Q)
         self.ids = [items[i][0] for i in kept]
         self.texts = [data[offsets[i] : offsets[i + 1]] for i in kept]
         self.sizes = np.array([len(x) for x in self.texts], np.int64)
-        self.edits = (self.sizes * EDIT_SHARE).astype(np.int64)
+        # The lemma needs a q-gram that all edits leave, which short items have with fewer edits only.
+        self.edits = np.minimum((self.sizes * EDIT_SHARE).astype(np.int64), (self.sizes - Q) // Q)
         self.least = self.sizes - Q + 1 - self.edits * Q
         grams = np.concatenate([_grams(x) for x in self.texts] or [np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(kept)), self.sizes - Q + 1)
-        place = np.concatenate([np.arange(n - Q + 1) for n in self.sizes] or [np.zeros(0, np.int64)])
-        order = np.argsort(grams, kind="stable")
-        self.item, self.place = item[order], place[order]
+        first = np.cumsum(self.sizes - Q + 1) - (self.sizes - Q + 1)
+        _, same, times = np.unique(grams, return_inverse=True, return_counts=True)
+        rarest = np.lexsort((times[same], item))
+        self.left = np.minimum(self.least, Q)
+        rarest = rarest[np.arange(len(grams)) - first[item] < (self.edits * Q + self.left)[item]]
+        order = rarest[np.argsort(grams[rarest], kind="stable")]
+        self.item, self.place = item[order], order - first[item[order]]
         self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
-        bits = max(16, int(len(grams) * 16).bit_length())
+        bits = max(16, int(len(order) * 16).bit_length())
         self.shift = np.uint64(64 - bits)
         self.seen = np.zeros(1 << bits, bool)
         self.seen[self.grams >> self.shift] = True
@@ -97,14 +105,18 @@ class BenchmarkIndex:
         # Band b holds the diagonals from b to b + 2 widths: any run no wider than the budget lies in one band whole.
         band = diagonal // (self.edits[item] + 1)
         hits = np.concatenate([np.stack((text, item, band - overlap)) for overlap in (0, 1)], axis=1)
-        regions, counts = np.unique(hits, axis=1, return_counts=True)
+        hits = hits[:, np.lexsort(hits[::-1])]
+        first = np.flatnonzero(np.any(np.diff(hits, axis=1, prepend=-1), axis=0))
+        regions, counts = hits[:, first], np.diff(first, append=hits.shape[1])
         matched: dict[tuple[int, int], int] = {}
-        for text, item, band in regions[:, counts >= self.least[regions[1]]].T.tolist():
+        for text, item, band in regions[:, counts >= self.left[regions[1]]].T.tolist():
             if matched.get((text, item)) == 0:
                 continue
             width = int(self.edits[item]) + 1
             start = max(int(offsets[text]), band * width - width)
             end = min(int(offsets[text + 1]), (band + 3) * width + int(self.sizes[item]))
+            if np.isin(_grams(self.texts[item]), grams[start : max(start, end - Q + 1)]).sum() < self.least[item]:
+                continue
             edits = fewest_edits(self.texts[item], data[start:end])
             if edits <= self.edits[item]:
                 matched[text, item] = min(edits, matched.get((text, item), edits))
@@ -146,7 +158,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each benchmark item found in each document: doc_id, item_id, edits (fewest in any place).
 
-    Null or short texts match nothing. One pass over the documents searches for
+    Null texts match nothing, nor do items of under ``Q`` compared characters,
+    such as "yes", which stand in texts of any origin. One pass over the documents searches for
     one block of items; only a block's index is sent to the executors.
     """
     spark = docs.sparkSession
