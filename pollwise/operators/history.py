@@ -8,11 +8,16 @@ row per poll of that issue.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.operators.series import with_category
 
+#: What editors of an issue can change, as stored in the snapshots.
+DETAILS = ("name", "slug", "reason", "script", "categories", "contactAreas", "outcomeModels", "createdAt")
+
 
 def latest_issue_state(rows: DataFrame) -> DataFrame:
     """Per id: name and category at its latest instant, and its latest known counter.
@@ -47,6 +52,39 @@ def issue_lifetimes(rows: DataFrame) -> DataFrame:
     )
 
 
+def issue_versions(rows: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+    """Each version of an issue's ``details`` with the time it held: id, valid_from, valid_to, details.
+
+    ``rows`` need id, the details as text and the parsed instant ts. A version
+    begins where the details differ from those of the poll before; the last
+    one's valid_to is null. If a poll has several details for an issue, the first
+    count, column by column, nulls last.
+
+    Polls repeat texts far more often than issues are edited. Each text is
+    therefore kept once per issue, and polls are compared by its number.
+    """
+    # Nulls leave a hash unchanged, so it covers which columns are null as well.
+    mark = F.xxhash64(*details, *[F.col(c).isNull() for c in details])
+    seen = rows.where("ts is not null").withColumn("mark", mark)
+    in_order = Window.partitionBy("id").orderBy(*[F.col(c).asc_nulls_last() for c in details])
+    texts = seen.select("id", "mark", *details).distinct().withColumn("number", F.row_number().over(in_order))
+    numbers = texts.select(F.col("id").alias("of"), F.col("mark").alias("text"), "number")
+    polls = (
+        seen.select("id", "ts", "mark")
+        .distinct()
+        .join(numbers, F.col("id").eqNullSafe(F.col("of")) & (F.col("mark") == F.col("text")))
+        .groupBy("id", "ts")
+        .agg(F.min("number").alias("number"))
+    )
+    by_time = Window.partitionBy("id").orderBy("ts")
+    changes = polls.withColumn("before", F.lag("number").over(by_time)).where("before is null or before != number")
+    spans = changes.select(
+        F.col("id").alias("of"), F.col("ts").alias("valid_from"), F.lead("ts").over(by_time).alias("valid_to"), F.col("number").alias("text")
+    )
+    held = spans.join(texts, F.col("id").eqNullSafe(F.col("of")) & (F.col("number") == F.col("text")))
+    return held.select("id", "valid_from", "valid_to", *details)
+
+
 def counter_resets(rows: DataFrame) -> DataFrame:
     """Polls where an issue's counter went below its previous observed value."""
     per_poll = rows.where(F.col("calls").isNotNull()).groupBy("id", "ts").agg(F.max("calls").alias("calls"))

@@ -45,6 +45,13 @@ WHERE ts IS NOT NULL GROUP BY id"""
 ISSUE_LIFETIMES_SQL = _PARSED + """
 SELECT id, min(ts) AS first_seen, max(ts) AS last_seen, count(DISTINCT ts) AS n_polls, max(calls) AS max_calls
 FROM parsed WHERE ts IS NOT NULL GROUP BY id"""
+ISSUE_VERSIONS_SQL = _PARSED + f""", polls AS (
+  SELECT id, ts, {', '.join(history.DETAILS)}, struct_pack({', '.join(f'{c} := {c}' for c in history.DETAILS)}) AS details
+  FROM parsed WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY {', '.join(f'{c} ASC NULLS LAST' for c in history.DETAILS)}) = 1
+), steps AS (SELECT *, lag(details) OVER (PARTITION BY id ORDER BY ts) AS previous FROM polls)
+SELECT id, ts AS valid_from, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS valid_to, {', '.join(history.DETAILS)}
+FROM steps WHERE details IS DISTINCT FROM previous"""
 COUNTER_RESETS_SQL = _PARSED + """, per_poll AS (
   SELECT id, ts, max(calls) AS calls FROM parsed WHERE ts IS NOT NULL AND calls IS NOT NULL GROUP BY 1, 2
 ), steps AS (
@@ -174,6 +181,15 @@ def issue_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.issue_lifetimes(_parsed(spark, data_dir, "id", "calls", "inserted_at_utc"))
 
 
+def issue_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issue's texts once per edit, with the time each version held, written as a table of their own."""
+    versions = history.issue_versions(_parsed(spark, data_dir, "id", "inserted_at_utc", *history.DETAILS))
+    path = fresh_dir(spark, "issue-versions")
+    with micros_timestamps(spark):
+        versions.write.parquet(path)
+    return read_table(spark, path)
+
+
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls where an issue's counter went down from its previous observation."""
     return history.counter_resets(_parsed(spark, data_dir, "id", "calls", "inserted_at_utc"))

@@ -20,6 +20,7 @@ SQL_CASES = [
     (J.dedupe_snapshots, J.DEDUPE_SNAPSHOTS_SQL),
     (J.latest_issue_state, J.LATEST_ISSUE_STATE_SQL),
     (J.issue_lifetimes, J.ISSUE_LIFETIMES_SQL),
+    (J.issue_versions, J.ISSUE_VERSIONS_SQL),
     (J.counter_resets, J.COUNTER_RESETS_SQL),
     (J.missed_polls, J.MISSED_POLLS_SQL),
     (J.category_name_variants, J.CATEGORY_NAME_VARIANTS_SQL),
@@ -47,6 +48,17 @@ def test_head_and_tail_by_id(spark, request, folder, job, sql):
     assert sorted(r.pos for r in got.collect()) == list(range(1, 26))
 
 
+def test_versions_of_issues_that_change_back_or_disagree(spark):
+    rows = [(1, 1, "a", None), (1, 2, "b", None), (1, 2, "a", None), (1, 3, "b", None), (1, 4, "b", None), (1, 5, "a", None), (1, 6, None, "a"), (1, None, "z", "z")]
+    rows += [(None, 1, None, None), (None, 2, None, None), (2, 7, None, "x"), (2, 7, "x", None), (2, 7, "x", None)]
+    polls = spark.createDataFrame(rows, "id long, at long, name string, slug string").withColumn("ts", F.timestamp_seconds("at"))
+    found = H.issue_versions(polls, ["name", "slug"]).select("id", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"), "name", "slug")
+    assert Counter(map(tuple, found.collect())) == Counter(
+        [(1, 1, 3, "a", None), (1, 3, 5, "b", None), (1, 5, 6, "a", None), (1, 6, None, None, "a"), (None, 1, None, None, None), (2, 7, None, "x", None)]
+    )
+    assert H.issue_versions(polls.limit(0), ["name", "slug"]).count() == 0
+
+
 def test_random_sample_size_and_subset(spark, odd_dir):
     flat = spark.read.parquet(os.path.join(odd_dir, "flat_data.parquet"))
     sample = inspection.random_sample(flat, 50, seed=7)
