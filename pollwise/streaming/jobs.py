@@ -242,11 +242,8 @@ def start_archive_replay(spark: SparkSession, landing: str, table: str, invalid_
     files whose payload is not valid JSON are listed in ``invalid_table``.
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            replay(batch, table, invalid_table)
-        finally:
-            batch.unpersist()
+        # Reading the files again costs less than keeping their unpacked payloads.
+        replay(batch, table, invalid_table)
 
     if files:
         reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", ARCHIVE_FILE_GLOB)
