@@ -34,6 +34,7 @@ from pollwise.operators.series import hourly_series, snapshot_rows as windowed_r
 from pollwise.sources import archive as arch
 from pollwise.sources import responses as resp
 from pollwise.sources.sinks import (
+    append_in_place,
     append_new_keys,
     append_snapshots,
     micros_timestamps,
@@ -344,7 +345,7 @@ def convert_text_history(flat: DataFrame, table: str, rejected: str) -> tuple[in
         run_id = new_run_id()
         write_run(bad, rejected, run_id, "rows")
         publish_run(flat.sparkSession, rejected, run_id)
-    return append_snapshots(good, table), n_bad
+    return append_snapshots(good, table, append=append_in_place), n_bad
 
 
 def native_history(spark: SparkSession, data_dir: str) -> DataFrame:
