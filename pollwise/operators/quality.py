@@ -11,14 +11,24 @@ from pollwise.functions.categories import first_category_name, primary_category
 from pollwise.functions.timestamps import epoch_micros, floor_hour, parse_stamp
 from pollwise.operators.series import non_null_groups
 
+# How many groups the polls are put into when repeated rows are looked for.
+POLL_GROUPS = 65_536
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, all columns compared, null equal to null.
 
-    Partial aggregation removes repeats inside each task before the shuffle,
-    so pages appended twice cost little network.
+def dedupe_rows(df: DataFrame, stamp: str = "inserted_at_utc") -> DataFrame:
+    """Whole-row repeats removed; nulls equal nulls.
+
+    Retried appends repeat the rows of a few polls. A comparison of short hashes
+    finds the groups of polls that may hold repeats, and only their rows are
+    then compared whole. All other rows stay where they are. ``df`` is read
+    three times, so it should be a stored table.
     """
-    return df.dropDuplicates()
+    # Equal rows have equal stamps. Grouping the stamps bounds what every task is sent.
+    tagged = df.withColumn("_polls", F.pmod(F.xxhash64(stamp), F.lit(POLL_GROUPS)).cast("int"))
+    hashes = tagged.groupBy("_polls", F.xxhash64(*df.columns).alias("_row")).count()
+    repeated = F.broadcast(hashes.where("count > 1").select("_polls").distinct())
+    single = tagged.join(repeated, "_polls", "left_anti").drop("_polls")
+    return single.union(tagged.join(repeated, "_polls", "left_semi").drop("_polls").distinct())
 
 
 def quarantine_reason(stamp: str = "inserted_at_utc", categories: str = "categories"):
